@@ -12,16 +12,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.geo import haversine_km
-from emporium.operators.rows import pick_row
 from emporium.operators.sequence import positions
 from emporium.plans.entities import Entities, delivery_columns, month_of
 from emporium.session import configure
 
-ZERO = F.lit(0).cast("decimal(20,2)")
-
 
 def _money_sum(col) -> F.Column:
-    return F.coalesce(F.sum(col), ZERO).cast("decimal(20,2)")
+    """Sum of a money column as DECIMAL(20,2); 0.00 when every value is NULL."""
+    return F.coalesce(F.sum(col), F.lit(0).cast("decimal(20,2)")).cast("decimal(20,2)")
 
 
 def _ents(spark: SparkSession, base_dir: str) -> Entities:
