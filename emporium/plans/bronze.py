@@ -50,7 +50,8 @@ def load_bronze_batches(spark: SparkSession, landing_root: str, feed: Feed, tabl
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").partitionBy("_batch").format("parquet").save(table_path))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_batch").format("parquet").save(table_path))
 
     query = (
         to_bronze(records, feed).writeStream

@@ -117,7 +117,7 @@ class Warehouse:
                     cond = cond & rows[k].eqNullSafe(seen[k])
                 rows = rows.join(seen, cond, "left_anti")
             (rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-             .partitionBy(BATCH).parquet(path))
+             .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
         return write
 
     def load_histories(self) -> None:
