@@ -37,12 +37,13 @@ def _reader(reader, feed: Feed, columns: list[str] | None = None):
     )
 
 
-def with_landing_columns(records: DataFrame, feed: Feed) -> DataFrame:
+def with_landing_columns(records: DataFrame, feed: Feed,
+                         columns: list[str] | None = None) -> DataFrame:
     """Add ``src_file`` (folder/file name, relative to the landing root) and
     ``landed_at`` (the file's modification time) from file metadata."""
     name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
     return records.select(
-        *feed.names,
+        *(columns or feed.names),
         F.concat(F.lit(f"{feed.folder}/"), name).alias(SOURCE_FILE),
         F.col("_metadata.file_modification_time").alias(LANDED_AT),
     )
@@ -54,6 +55,22 @@ def read_landing(spark: SparkSession, landing_root: str, feed: Feed) -> DataFram
     return with_landing_columns(_reader(spark.read, feed).csv(path), feed)
 
 
+def delivery_header(spark: SparkSession, folder: str) -> list[str]:
+    """Column names of a delivery's header (the first line of its first file)."""
+    return spark.read.option("header", "true").csv(folder).columns
+
+
+def read_delivery(spark: SparkSession, landing_root: str, feed: Feed) -> DataFrame:
+    """Batch read of one delivery whose files share a header that may differ
+    from the feed's usual one (added or reordered columns). Columns bind by
+    the delivery's own header names; every file's header is checked against
+    it."""
+    path = f"{landing_root.rstrip('/')}/{feed.folder}"
+    header = delivery_header(spark, path)
+    records = _reader(spark.read, feed, header).csv(path)
+    return with_landing_columns(records, feed, header)
+
+
 def stream_landing(spark: SparkSession, landing_root: str, feed: Feed,
                    max_files_per_trigger: int | None = None,
                    columns: list[str] | None = None) -> DataFrame:
