@@ -21,7 +21,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.feeds import CATEGORY_NAMES, CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS
+from emporium.feeds import (
+    CATEGORY_NAMES, CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS,
+)
 from emporium.operators.rows import pick_row
 from emporium.operators.sequence import positions
 from emporium.plans import silver
@@ -150,7 +152,7 @@ def merged_silver_sellers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def day_grained_history(typed: DataFrame, key: str, columns: list[str], compare: list[str],
-                        lookup: DataFrame, zip_col: str, sk: str) -> DataFrame:
+                        lookup: DataFrame, zip_col: str, sk: str, keep_run: bool = False) -> DataFrame:
     """Final table of per-run day-grained type 2 merges tracking ``compare``."""
     sources = run_sources(typed, [key]).select(*columns, RUN)
     by_key = Window.partitionBy(key).orderBy(RUN)
@@ -167,26 +169,124 @@ def day_grained_history(typed: DataFrame, key: str, columns: list[str], compare:
     keyed = silver.with_geolocation_key(versions, zip_col, lookup)
     numbered = positions(keyed, [F.col(RUN), F.col(key)], sk)
     return numbered.select(sk, *columns, "geolocation_sk", "start_date", "end_date",
-                           F.col("end_date").isNull().alias("is_current"))
+                           F.col("end_date").isNull().alias("is_current"),
+                           *([F.col(RUN)] if keep_run else []))
 
 
-def merged_dim_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Day-grained type 2 customer dimension on customer_id tracking city and state."""
-    job_folder(spark, "merged_dim_customers")
+def customer_versions(spark: SparkSession, base_dir: str, keep_run: bool = False) -> DataFrame:
     rows = landed_typed(spark, base_dir, CUSTOMERS).where(
         F.col("customer_id").isNotNull() & F.col("customer_unique_id").isNotNull())
     lookup = silver.zip_lookup(LandedWarehouse(spark, base_dir).geolocations())
-    out = day_grained_history(rows, "customer_id", CUSTOMERS.names,
-                              ["customer_city", "customer_state"], lookup,
-                              "customer_zip_code_prefix", "customer_sk")
-    return _write(spark, "merged_dim_customers", out)
+    return day_grained_history(rows, "customer_id", CUSTOMERS.names,
+                               ["customer_city", "customer_state"], lookup,
+                               "customer_zip_code_prefix", "customer_sk", keep_run)
+
+
+def seller_versions(spark: SparkSession, base_dir: str, keep_run: bool = False) -> DataFrame:
+    rows = landed_typed(spark, base_dir, SELLERS).where(F.col("seller_id").isNotNull())
+    lookup = silver.zip_lookup(LandedWarehouse(spark, base_dir).geolocations())
+    return day_grained_history(rows, "seller_id", SELLERS.names, ["seller_city", "seller_state"],
+                               lookup, "seller_zip_code_prefix", "seller_sk", keep_run)
+
+
+def merged_dim_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Day-grained type 2 customer dimension on customer_id tracking city and state."""
+    job_folder(spark, "merged_dim_customers")
+    return _write(spark, "merged_dim_customers", customer_versions(spark, base_dir))
 
 
 def merged_dim_sellers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Day-grained type 2 seller dimension on seller_id tracking city and state."""
     job_folder(spark, "merged_dim_sellers")
-    rows = landed_typed(spark, base_dir, SELLERS).where(F.col("seller_id").isNotNull())
-    lookup = silver.zip_lookup(LandedWarehouse(spark, base_dir).geolocations())
-    out = day_grained_history(rows, "seller_id", SELLERS.names, ["seller_city", "seller_state"],
-                              lookup, "seller_zip_code_prefix", "seller_sk")
-    return _write(spark, "merged_dim_sellers", out)
+    return _write(spark, "merged_dim_sellers", seller_versions(spark, base_dir))
+
+
+def _first_landing(df: DataFrame, key: str, name: str) -> DataFrame:
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(RUN).alias(name))
+
+
+def _as_of(rows: DataFrame, versions: DataFrame, key: str, at: str, value: str,
+           pair: list[str]) -> DataFrame:
+    """Per pair, ``value`` of the latest version of ``key`` opened at or before ``at``."""
+    v = versions.select(F.col(key).alias("_vk"), F.col(RUN).alias("_vrun"), F.col(value).alias("_v"))
+    hits = rows.select(*pair, key, at).join(v, (F.col(key) == F.col("_vk")) & (F.col("_vrun") <= F.col(at)))
+    return hits.groupBy(*pair).agg(F.max_by("_v", "_vrun").alias(value))
+
+
+def merged_fct_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order item fact kept current by a merge at every landing time of any
+    feed, computed in closed form.
+
+    An item's greatest-so-far row changes only when a copy of it lands. For
+    each such state the first landing time at which its order, product,
+    order's customer, seller and a payment have all landed is when it
+    resolves; the item is inserted at its first resolving state, with the
+    keys current then, and its price and freight come from its last
+    resolving state. Item keys follow (insert time, order_sk, order_item_id).
+    """
+    job_folder(spark, "merged_fct_items")
+    pair = ["order_id", "order_item_id"]
+    items = landed_typed(spark, base_dir, ORDER_ITEMS).where(
+        F.col("order_id").isNotNull() & F.col("order_item_id").isNotNull())
+    per_landing = pick_row(items, [*pair, RUN], [], greatest=True)
+    by_pair = Window.partitionBy(*pair).orderBy(RUN)
+    value_cols = ["product_id", "seller_id", "price", "freight_value"]
+    state = per_landing.select(
+        *pair, RUN, F.lead(RUN).over(by_pair).alias("_next"),
+        F.max(F.struct(*[F.col(c) for c in [c for c in ORDER_ITEMS.names if c not in pair]]))
+        .over(by_pair.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_s"))
+    state = state.select(*pair, RUN, "_next", *[F.col(f"_s.{c}").alias(c) for c in value_cols])
+
+    orders = landed_typed(spark, base_dir, ORDERS).where(F.col("order_id").isNotNull())
+    order_runs = run_sources(orders, ["order_id"])
+    order_first = first_and_last(order_runs, ["order_id"], ["customer_id"], []).select(
+        "order_id", F.col("_first_run").alias("_order_t"), F.col("i_customer_id").alias("customer_id"))
+    products = landed_typed(spark, base_dir, PRODUCTS)
+    customers = landed_typed(spark, base_dir, CUSTOMERS).where(F.col("customer_unique_id").isNotNull())
+    sellers = landed_typed(spark, base_dir, SELLERS)
+    payments = landed_typed(spark, base_dir, PAYMENTS)
+
+    resolved = (
+        state.join(order_first, "order_id", "left")
+        .join(_first_landing(products, "product_id", "_product_t"), "product_id", "left")
+        .join(_first_landing(customers, "customer_id", "_customer_t"), "customer_id", "left")
+        .join(_first_landing(sellers, "seller_id", "_seller_t"), "seller_id", "left")
+        .join(_first_landing(payments, "order_id", "_payment_t"), "order_id", "left")
+    )
+    needs = ["_order_t", "_product_t", "_customer_t", "_seller_t", "_payment_t"]
+    all_landed = F.lit(True)
+    for c in needs:
+        all_landed = all_landed & F.col(c).isNotNull()
+    at = F.when(all_landed, F.greatest(F.col(RUN), *[F.col(c) for c in needs]))
+    resolved = resolved.withColumn("_at", at).where(
+        F.col("_at").isNotNull() & (F.col("_next").isNull() | (F.col("_at") < F.col("_next"))))
+
+    first = F.min(F.struct(F.col("_at").alias("t"), *[F.col(c) for c in
+                                                        ["product_id", "seller_id", "customer_id"]]))
+    last = F.max(F.struct(F.col(RUN).alias("t"), F.col("price"), F.col("freight_value")))
+    per_item = resolved.groupBy(*pair).agg(first.alias("_f"), last.alias("_l")).select(
+        *pair, F.col("_f.t").alias("_insert_t"), F.col("_f.product_id").alias("product_id"),
+        F.col("_f.seller_id").alias("seller_id"), F.col("_f.customer_id").alias("customer_id"),
+        F.col("_l.price").alias("price"), F.col("_l.freight_value").alias("freight_value"))
+
+    order_dim = merged_upsert_state(orders, ["order_id"], ORDERS.names, [], "order_sk") \
+        .select("order_id", "order_sk")
+    product_dim = merged_upsert_state(products.where(F.col("product_id").isNotNull()),
+                                      ["product_id"], PRODUCTS.names,
+                                      [c for c in PRODUCTS.names if c != "product_id"],
+                                      "product_sk").select("product_id", "product_sk")
+    purchase = order_runs.select("order_id", RUN, "order_purchase_timestamp")
+    keyed = (
+        per_item.join(order_dim, "order_id").join(product_dim, "product_id")
+        .join(_as_of(per_item, customer_versions(spark, base_dir, True), "customer_id",
+                     "_insert_t", "customer_sk", pair), pair)
+        .join(_as_of(per_item, seller_versions(spark, base_dir, True), "seller_id",
+                     "_insert_t", "seller_sk", pair), pair)
+        .join(_as_of(per_item, purchase, "order_id", "_insert_t", "order_purchase_timestamp",
+                     pair), pair, "left")
+    )
+    numbered = positions(keyed, [F.col("_insert_t"), F.col("order_sk"), F.col("order_item_id")],
+                         "item_sk")
+    out = numbered.select("item_sk", "order_sk", "order_item_id", "product_sk", "customer_sk",
+                          "seller_sk", "price", "freight_value", "order_purchase_timestamp")
+    return _write(spark, "merged_fct_items", out)
