@@ -21,8 +21,9 @@ from emporium.sources import landing
 
 
 def load_bronze(spark: SparkSession, landing_root: str, feed: Feed, table_path: str,
-                checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Drain the feed's landing folder into the bronze table at ``table_path``."""
+                checkpoint: str, max_files_per_trigger: int | None = None) -> int:
+    """Drain the feed's landing folder into the bronze table at ``table_path``;
+    return the number of records taken in."""
     records = landing.stream_landing(spark, landing_root, feed, max_files_per_trigger)
     query = (
         to_bronze(records, feed).writeStream
@@ -34,6 +35,7 @@ def load_bronze(spark: SparkSession, landing_root: str, feed: Feed, table_path:
         .start()
     )
     query.awaitTermination()
+    return sum(p["numInputRows"] for p in query.recentProgress)
 
 
 def read_bronze(spark: SparkSession, table_path: str) -> DataFrame:

@@ -17,6 +17,7 @@ from emporium.functions.keys import version_key
 from emporium.operators.history import START_AT, current_versions, scd2_history
 from emporium.plans import silver
 from emporium.plans.tables import job_folder, overwrite
+from emporium.session import configure
 from emporium.sources.landed import landed_bronze
 
 FACT_COLUMNS = [
@@ -214,13 +215,16 @@ def fct_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def earliest_items(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The ten order item fact rows with the earliest purchase time."""
-    return earliest(fct_order_items(spark, base_dir))
+    """The ten order item fact rows with the earliest purchase time, taken
+    from the fact's plan: each task keeps its ten first rows before merging."""
+    configure(spark)
+    return earliest(LandedWarehouse(spark, base_dir).fact())
 
 
 def limit_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Any 50 rows of the order item fact (a preview)."""
-    return fct_order_items(spark, base_dir).limit(50)
+    configure(spark)
+    return LandedWarehouse(spark, base_dir).fact().limit(50)
 
 
 def order_payments(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ changes no table.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,18 +74,24 @@ class Warehouse:
 
     # -- hops ----------------------------------------------------------------
 
-    def load_bronze(self) -> None:
+    def load_bronze(self) -> int:
+        taken = 0
         for feed in feeds.CSV_FEEDS:
-            bronze.load_bronze(self.spark, self.landing, feed, self.path("bronze", feed.folder),
-                               self.checkpoint(f"bronze_{feed.folder}"))
+            taken += bronze.load_bronze(self.spark, self.landing, feed,
+                                        self.path("bronze", feed.folder),
+                                        self.checkpoint(f"bronze_{feed.folder}"))
             self._table("bronze", feed.folder)
+        return taken
 
     def _bronze_stream(self, feed: feeds.Feed) -> DataFrame:
         schema = self.spark.read.parquet(self.path("bronze", feed.folder)).schema
         return self.spark.readStream.schema(schema).parquet(self.path("bronze", feed.folder))
 
-    def _run(self, stream_writer) -> None:
-        stream_writer.trigger(availableNow=True).start().awaitTermination()
+    def _run(self, stream_writer) -> int:
+        """Drain one hop and stop; return the rows it took in."""
+        query = stream_writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return sum(p["numInputRows"] for p in query.recentProgress)
 
     def load_silver(self) -> None:
         for name, (feed, build) in STATELESS.items():
@@ -156,9 +164,33 @@ class Warehouse:
         return self.read("gold", "fct_order_items")
 
     def refresh(self) -> DataFrame:
-        """One run through every hop; returns the fact table."""
+        """One run through every hop; returns the fact table. A run that
+        finds no new files leaves every table as it is."""
         self.register()
         self.load_bronze()
         self.load_silver()
         self.load_histories()
-        return self.publish_gold()
+        state = self._bronze_state()
+        if self._published_state() == state:
+            return self.read("gold", "fct_order_items")
+        fact = self.publish_gold()
+        self.spark.createDataFrame([(state,)], "bronze_state string").write.mode("overwrite") \
+            .parquet(self.path("gold", "_published"))
+        return fact
+
+    def _bronze_state(self) -> str:
+        """Digest of the committed files of every bronze table (from the
+        tables' file listings; no data is read)."""
+        digest = hashlib.sha256()
+        for feed in feeds.CSV_FEEDS:
+            for name in sorted(self.spark.read.parquet(self.path("bronze", feed.folder)).inputFiles()):
+                digest.update(name.encode("utf-8"))
+        return digest.hexdigest()
+
+    def _published_state(self) -> str | None:
+        """Bronze state the gold tables were last published from; a run that
+        stopped before publishing leaves it behind, so the next run publishes."""
+        try:
+            return self.spark.read.parquet(self.path("gold", "_published")).first()[0]
+        except Exception:  # never published
+            return None
