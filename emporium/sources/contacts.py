@@ -46,3 +46,11 @@ def flatten_contacts(pages: DataFrame) -> DataFrame:
         F.col("c.properties.lastmodifieddate").alias("property_lastmodifieddate"),
         F.col("c.properties.hs_object_id").alias("hs_object_id"),
     )
+
+
+def load_contacts(spark: SparkSession, pages_path: str, table_path: str) -> DataFrame:
+    """Replace the contacts table with the flattened contents of every landed
+    page; the result depends only on the pages present."""
+    flatten_contacts(read_contact_pages(spark, pages_path)).write.mode("overwrite") \
+        .parquet(table_path)
+    return spark.read.parquet(table_path)
