@@ -30,17 +30,26 @@ def customers_with_geo(customers: DataFrame, geolocations: DataFrame,
                        window_days: int = WINDOW_DAYS) -> DataFrame:
     """Final result of the streaming join: one row per customer row with a
     person id; ``geolocation_sk`` when a point of its zip landed within the
-    window, else NULL."""
+    window, else NULL.
+
+    Whether a row matches depends only on its (zip, landing time), so the
+    band join runs on the distinct pairs of both sides and its yes/no answer
+    is joined back on those two columns: no row multiplies, however many
+    points match."""
+    zip_col = "customer_zip_code_prefix"
     rows = customers.where(F.col("customer_unique_id").isNotNull()) \
-        .select(*CUSTOMERS.names, "ingest_time").withColumn("_row", F.monotonically_increasing_id())
+        .select(*CUSTOMERS.names, "ingest_time")
+    keys = rows.select(F.col(zip_col).alias("_k_zip"), F.col("ingest_time").alias("_k_time")) \
+        .where(F.col("_k_zip").isNotNull()).distinct()
     geo = geo_landings(geolocations)
-    within = F.abs(F.unix_seconds("ingest_time") - F.unix_seconds("_geo_time")) <= window_days * 86400
-    matched = rows.join(geo, (rows["customer_zip_code_prefix"] == geo["_zip"]) & within, "left_semi") \
-        .select("_row", F.lit(True).alias("_hit"))
-    out = rows.join(matched, "_row", "left")
+    within = F.abs(F.unix_seconds("_k_time") - F.unix_seconds("_geo_time")) <= window_days * 86400
+    hits = keys.join(geo, (keys["_k_zip"] == geo["_zip"]) & within, "left_semi") \
+        .withColumn("_hit", F.lit(True))
+    out = rows.join(hits, (rows[zip_col] == hits["_k_zip"]) & (rows["ingest_time"] == hits["_k_time"]),
+                    "left")
     return out.select(
         *CUSTOMERS.names, "ingest_time",
-        F.when(F.col("_hit"), zip_key(F.col("customer_zip_code_prefix"))).alias("geolocation_sk"))
+        F.when(F.col("_hit"), zip_key(F.col(zip_col))).alias("geolocation_sk"))
 
 
 def customers_with_geo_stream(customers: DataFrame, geolocations: DataFrame,
