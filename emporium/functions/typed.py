@@ -23,7 +23,8 @@ from emporium.feeds import (
 
 INT_FORM = r"^-?[0-9]+$"
 NUMBER_FORM = r"^-?[0-9]+(\.[0-9]+)?$"
-TIMESTAMP_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}Z?$"
+TIMESTAMP_FORM = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+                  r"( [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}:[0-9]{2}Z?)$")
 
 
 def cleaned(text: Column) -> Column:

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from compare import normalized, spark_rows
 from emporium.operators.history import scd2_history

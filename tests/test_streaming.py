@@ -3,7 +3,6 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from emporium.streaming.customers import customers_with_geo
 from emporium.streaming.orders import dedup_within_watermark, hourly_order_counts

@@ -29,8 +29,9 @@ def test_decimal_reading_rounds_half_up(spark):
 
 def test_timestamp_reading(spark):
     got = one(spark, as_timestamp, ["2018-01-02 03:04:05", "2018-01-02T03:04:05Z",
-                                    "2018-13-02 03:04:05", "02/01/2018 03:04", "2018-02-30 00:00:00"])
-    assert got == [dt.datetime(2018, 1, 2, 3, 4, 5), dt.datetime(2018, 1, 2, 3, 4, 5), None, None, None]
+                                    "2018-01-02T03:04:05", "2018-13-02 03:04:05",
+                                    "02/01/2018 03:04", "2018-02-30 00:00:00"])
+    assert got == [dt.datetime(2018, 1, 2, 3, 4, 5)] * 3 + [None, None, None]
 
 
 def test_bronze_rescues_misfits_in_column_order(spark):
