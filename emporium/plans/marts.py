@@ -157,6 +157,22 @@ def payment_mix_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
         .alias("avg_installments"))
 
 
+def top_per_group(df: DataFrame, group: str, order: list, k: int, salt_buckets: int = 64) -> DataFrame:
+    """The first ``k`` rows per ``group`` by ``order`` (a total order), numbered
+    1..k in ``rank``.
+
+    Two rounds, so one large group never sorts in one task: rows are first
+    ranked within (group, hash bucket of the row) and cut to ``k``, leaving at
+    most ``salt_buckets * k`` candidates per group for the final ranking."""
+    bucket = F.pmod(F.xxhash64(*[c for c in df.columns if c != group]), F.lit(salt_buckets))
+    first = Window.partitionBy(group, "_bucket").orderBy(*order)
+    candidates = df.withColumn("_bucket", bucket) \
+        .withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k) \
+        .drop("_bucket", "_r")
+    final = Window.partitionBy(group).orderBy(*order)
+    return candidates.withColumn("rank", F.row_number().over(final)).where(F.col("rank") <= k)
+
+
 def top_sellers_by_month(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` sellers with the most item revenue in each month."""
     e = _ents(spark, base_dir)
@@ -165,8 +181,7 @@ def top_sellers_by_month(spark: SparkSession, base_dir: str, k: int = 10) -> Dat
         .groupBy("month", "seller_id").agg(
             F.sum("price").cast("decimal(20,2)").alias("revenue"),
             F.count(F.lit(1)).alias("items"))
-    w = Window.partitionBy("month").orderBy(F.col("revenue").desc_nulls_last(), F.col("seller_id"))
-    ranked = sales.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    ranked = top_per_group(sales, "month", [F.col("revenue").desc_nulls_last(), F.col("seller_id")], k)
     return ranked.select("month", F.col("rank").cast("int"), "seller_id", "revenue", "items")
 
 
