@@ -26,7 +26,8 @@ PURCHASE = "order_purchase_timestamp"
 
 
 def batch_watermarks(rows: DataFrame, time_col: str, delay_days: int) -> DataFrame:
-    """Per landing time: the watermark in force for that micro-batch."""
+    """Per landing time: the watermark in force for that micro-batch, from
+    every row seen in earlier batches that has an event time."""
     per_batch = rows.groupBy("ingest_time").agg(F.max(time_col).alias("_batch_max"))
     earlier = Window.orderBy("ingest_time").rowsBetween(Window.unboundedPreceding, -1)
     return per_batch.select(
@@ -40,8 +41,8 @@ def hourly_order_counts(orders: DataFrame, delay_days: int = 2) -> DataFrame:
     A row counts when it has an order id and purchase time not older than its
     batch's watermark and no earlier-counted row had the same order id.
     ``orders`` is the typed feed with ``ingest_time``."""
+    marks = batch_watermarks(orders, PURCHASE, delay_days)
     rows = orders.where(F.col("order_id").isNotNull() & F.col(PURCHASE).isNotNull())
-    marks = batch_watermarks(rows, PURCHASE, delay_days)
     on_time = rows.join(marks, "ingest_time").where(
         F.col("_wm").isNull() | (F.col(PURCHASE) >= F.col("_wm")))
     first = pick_row(on_time.select("order_id", "ingest_time", PURCHASE), ["order_id"],
@@ -63,7 +64,9 @@ def hourly_order_counts_stream(orders: DataFrame, delay: str = "2 days") -> Data
                          F.col("w.end").alias("window_end"), "orders")
 
 
-def dedup_within_watermark(orders: DataFrame, columns: list[str], delay_days: int = 7) -> DataFrame:
+def dedup_within_watermark(orders: DataFrame, columns: list[str], delay_days: int = 7,
+                           marks: DataFrame | None = None,
+                           prior: DataFrame | None = None) -> DataFrame:
     """Final result of dropping repeated orders that arrive within the
     watermark of an emitted copy.
 
@@ -71,15 +74,25 @@ def dedup_within_watermark(orders: DataFrame, columns: list[str], delay_days: in
     aggregate). Whether a later copy is emitted depends on which earlier
     copies were, so each order id's candidates (at most one per landing) are
     folded in batch order with a higher-order ``aggregate`` expression; the
-    fold runs in the JVM and keeps the greatest emitted purchase time."""
+    fold runs in the JVM and keeps the greatest emitted purchase time.
+
+    ``marks`` (landing time -> watermark) and ``prior`` (order_id ->
+    last_emitted from earlier batches) let an incremental run continue from
+    its state."""
+    if marks is None:
+        marks = batch_watermarks(orders, PURCHASE, delay_days)
     rows = orders.where(F.col("order_id").isNotNull() & F.col(PURCHASE).isNotNull())
-    marks = batch_watermarks(rows, PURCHASE, delay_days)
     candidates = pick_row(rows.select(*columns), ["order_id", "ingest_time"], [])
     others = [c for c in columns if c not in ("order_id", "ingest_time")]
     item = F.struct(F.col("ingest_time").alias("t"), F.col("_wm").alias("wm"),
                     *[F.col(c).alias(f"v_{i}") for i, c in enumerate(others)])
     per_key = candidates.join(marks, "ingest_time").groupBy("order_id").agg(
         F.sort_array(F.collect_list(item)).alias("c"))
+    if prior is not None:
+        per_key = per_key.join(prior.select("order_id", "last_emitted"), "order_id", "left")
+        start = F.col("last_emitted").cast("timestamp")
+    else:
+        start = F.lit(None).cast("timestamp")
     item_type = per_key.schema["c"].dataType
     ts_field = f"v_{others.index(PURCHASE)}"
 
@@ -89,7 +102,7 @@ def dedup_within_watermark(orders: DataFrame, columns: list[str], delay_days: in
                            F.concat(acc["out"], F.array(x)).alias("out"))
         return F.when(suppressed, acc).otherwise(emitted)
 
-    init = F.struct(F.lit(None).cast("timestamp").alias("last"),
+    init = F.struct(start.alias("last"),
                     F.array().cast(item_type).alias("out"))
     emitted = per_key.select("order_id", F.explode(F.aggregate("c", init, step)["out"]).alias("e"))
     value_of = {c: F.col(f"e.v_{i}").alias(c) for i, c in enumerate(others)}

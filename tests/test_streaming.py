@@ -39,7 +39,7 @@ def brute_hourly(rows, delay):
             seen.add(oid)
             h = ts.replace(minute=0, second=0, microsecond=0)
             counted[h] = counted.get(h, 0) + 1
-        stamps = [r[1] for r in batch if r[1] is not None and r[0] is not None]
+        stamps = [r[1] for r in batch if r[1] is not None]
         if stamps:
             max_ts = max(stamps + ([max_ts] if max_ts else []))
     return {(h, h + dt.timedelta(hours=1), n) for h, n in counted.items()}
@@ -57,7 +57,7 @@ def brute_dedup(rows, delay):
                 continue
             out.append(row)
             emitted[oid] = row[1] if prev is None else max(prev, row[1])
-        stamps = [r[1] for r in valid]
+        stamps = [r[1] for r in batch if r[1] is not None]
         if stamps:
             max_ts = max(stamps + ([max_ts] if max_ts else []))
     return sorted(out)
