@@ -198,15 +198,27 @@ def dim_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     return _publish(spark, "dim_reviews", lambda: LandedWarehouse(spark, base_dir).reviews())
 
 
+def _maintained_history(spark: SparkSession, base_dir: str, name: str, folder: str) -> DataFrame:
+    """Run the history hop: a stream over bronze whose batches rebuild the
+    touched keys in the bucketed gold table."""
+    from emporium.plans.history_store import read_history
+    from emporium.plans.refresh import Warehouse
+    wh = Warehouse(spark, "", f"{job_folder(spark, name)}/warehouse")
+    wh.register()
+    wh.seed_bronze(base_dir, ["geolocations", folder])
+    wh.load_silver(only=["geolocations"])
+    wh.load_histories(only=[name])
+    return read_history(spark, wh.path("gold", name))
+
+
 def dim_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Type 2 customer history per person from every landed customer row."""
-    return _publish(spark, "dim_customers",
-                    lambda: LandedWarehouse(spark, base_dir).customer_dim())
+    return _maintained_history(spark, base_dir, "dim_customers", "customers")
 
 
 def dim_sellers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Type 2 seller history from every landed seller row."""
-    return _publish(spark, "dim_sellers", lambda: LandedWarehouse(spark, base_dir).seller_dim())
+    return _maintained_history(spark, base_dir, "dim_sellers", "sellers")
 
 
 def fct_order_items(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -69,8 +69,17 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
 
     def _table(self, layer: str, name: str) -> None:
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {layer}.{name} USING parquet "
-                       f"LOCATION '{self.path(layer, name)}'")
+        """Register the table at its path if absent; a registration left by a
+        warehouse at another path is repointed here (external tables: the
+        catalog entry is replaced, no data is touched)."""
+        location = self.path(layer, name)
+        if self.spark.catalog.tableExists(f"{layer}.{name}"):
+            current = self.spark.sql(f"DESCRIBE TABLE EXTENDED {layer}.{name}") \
+                .where("col_name = 'Location'").select("data_type").first()
+            if current is not None and current[0].rstrip("/").endswith(location.split(":", 1)[-1]):
+                return
+            self.spark.sql(f"DROP TABLE {layer}.{name}")
+        self.spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{location}'")
 
     # -- hops ----------------------------------------------------------------
 
@@ -93,13 +102,27 @@ class Warehouse:
         query.awaitTermination()
         return sum(p["numInputRows"] for p in query.recentProgress)
 
-    def load_silver(self) -> None:
+    def seed_bronze(self, base_dir: str, names: list[str]) -> None:
+        """Append landed feed tables' rows to bronze tables directly (their
+        bronze rows are one projection away), for feeds already landed as
+        tables rather than files."""
+        from emporium.sources.landed import landed_bronze
+        for feed in feeds.CSV_FEEDS:
+            if feed.folder in names:
+                landed_bronze(self.spark, base_dir, feed).write.mode("append") \
+                    .parquet(self.path("bronze", feed.folder))
+
+    def load_silver(self, only: list[str] | None = None) -> None:
         for name, (feed, build) in STATELESS.items():
+            if only is not None and name not in only:
+                continue
             self._run(build(self._bronze_stream(feed)).writeStream.format("parquet")
                       .option("path", self.path("silver", name))
                       .option("checkpointLocation", self.checkpoint(f"silver_{name}")))
             self._table("silver", name)
         for name, (feed, build, keys) in FIRST_SEEN.items():
+            if only is not None and name not in only:
+                continue
             self._run(self._bronze_stream(feed).writeStream
                       .foreachBatch(self._first_seen_batch(name, build, keys))
                       .option("checkpointLocation", self.checkpoint(f"silver_{name}")))
@@ -128,7 +151,7 @@ class Warehouse:
              .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
         return write
 
-    def load_histories(self) -> None:
+    def load_histories(self, only: list[str] | None = None) -> None:
         specs = {
             "dim_customers": (feeds.CUSTOMERS, "customer_unique_id",
                               lambda rows, geo: gold.customer_history(gold.customer_changes(rows, geo))),
@@ -136,6 +159,8 @@ class Warehouse:
                             lambda rows, geo: gold.seller_history(gold.seller_changes(rows, geo))),
         }
         for name, (feed, key, build) in specs.items():
+            if only is not None and name not in only:
+                continue
             table = self.path("gold", name)
 
             def apply(batch: DataFrame, batch_id: int, feed=feed, key=key, build=build,
