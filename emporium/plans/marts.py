@@ -316,15 +316,28 @@ def basket_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
         "product_a", "product_b", "orders", (F.col("orders") / total).cast("double").alias("support"))
 
 
+# The funnel as SQL over a temporary view of current order rows; Catalyst
+# plans it exactly as the DataFrame form.
+ORDER_STATUS_FUNNEL_SQL = """
+SELECT month, status, orders,
+       CAST(orders / SUM(orders) OVER (PARTITION BY month) AS DOUBLE) AS share
+FROM (
+  SELECT date_format(order_purchase_timestamp, 'yyyy-MM') AS month,
+         order_status AS status,
+         COUNT(*) AS orders
+  FROM {view}
+  WHERE order_purchase_timestamp IS NOT NULL
+  GROUP BY 1, 2
+)
+"""
+
+
 def order_status_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders per purchase month and current status, with the month share."""
     e = _ents(spark, base_dir)
-    counts = e.purchased_orders().groupBy(
-        month_of("order_purchase_timestamp").alias("month"), F.col("order_status").alias("status")
-    ).agg(F.count(F.lit(1)).alias("orders"))
-    month_total = F.sum("orders").over(Window.partitionBy("month"))
-    return counts.select("month", "status", "orders",
-                         (F.col("orders") / month_total).cast("double").alias("share"))
+    view = "emporium_current_orders"
+    e.current_orders().createOrReplaceTempView(view)
+    return spark.sql(ORDER_STATUS_FUNNEL_SQL.format(view=view))
 
 
 def geolocation_centroids(spark: SparkSession, base_dir: str) -> DataFrame:

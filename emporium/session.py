@@ -47,5 +47,5 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Give the SparkContext a reliable checkpoint folder on shared storage."""
     sc = spark.sparkContext
-    if sc._jsc.sc().getCheckpointDir().isEmpty():
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{shared_root(spark)}/emporium-checkpoints")
