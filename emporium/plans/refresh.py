@@ -96,6 +96,28 @@ class Warehouse:
         schema = self.spark.read.parquet(self.path("bronze", feed.folder)).schema
         return self.spark.readStream.schema(schema).parquet(self.path("bronze", feed.folder))
 
+    def _feed_digest(self, feed: feeds.Feed) -> str:
+        """Digest of one bronze table's committed files (listing only)."""
+        digest = hashlib.sha256()
+        for name in sorted(self.spark.read.parquet(self.path("bronze", feed.folder)).inputFiles()):
+            digest.update(name.encode("utf-8"))
+        return digest.hexdigest()
+
+    def _hop(self, hop: str, feed: feeds.Feed, start) -> None:
+        """Run a hop over ``feed``'s bronze table unless that table is unchanged
+        since the hop last finished (its stream would find nothing new)."""
+        marker = f"{self.root}/_markers/{hop}"
+        digest = self._feed_digest(feed)
+        try:
+            done = self.spark.read.parquet(marker).first()[0]
+        except Exception:  # the hop has not finished before
+            done = None
+        if done == digest:
+            return
+        start()
+        self.spark.createDataFrame([(digest,)], "digest string").write.mode("overwrite") \
+            .parquet(marker)
+
     def _run(self, stream_writer) -> int:
         """Drain one hop and stop; return the rows it took in."""
         query = stream_writer.trigger(availableNow=True).start()
@@ -116,16 +138,18 @@ class Warehouse:
         for name, (feed, build) in STATELESS.items():
             if only is not None and name not in only:
                 continue
-            self._run(build(self._bronze_stream(feed)).writeStream.format("parquet")
-                      .option("path", self.path("silver", name))
-                      .option("checkpointLocation", self.checkpoint(f"silver_{name}")))
+            self._hop(f"silver_{name}", feed, lambda feed=feed, build=build, name=name: self._run(
+                build(self._bronze_stream(feed)).writeStream.format("parquet")
+                .option("path", self.path("silver", name))
+                .option("checkpointLocation", self.checkpoint(f"silver_{name}"))))
             self._table("silver", name)
         for name, (feed, build, keys) in FIRST_SEEN.items():
             if only is not None and name not in only:
                 continue
-            self._run(self._bronze_stream(feed).writeStream
-                      .foreachBatch(self._first_seen_batch(name, build, keys))
-                      .option("checkpointLocation", self.checkpoint(f"silver_{name}")))
+            self._hop(f"silver_{name}", feed, lambda feed=feed, build=build, name=name, keys=keys:
+                      self._run(self._bronze_stream(feed).writeStream
+                                .foreachBatch(self._first_seen_batch(name, build, keys))
+                                .option("checkpointLocation", self.checkpoint(f"silver_{name}"))))
             self._table("silver", name)
 
     def _first_seen_batch(self, name: str, build, keys: list[str]):
@@ -170,8 +194,9 @@ class Warehouse:
                 rebuild_touched(self.spark, table, f"{self.root}/_staging/{name}/{batch_id}",
                                 changes, batch, key, lambda rows: build(rows, geo))
 
-            self._run(self._bronze_stream(feed).writeStream.foreachBatch(apply)
-                      .option("checkpointLocation", self.checkpoint(f"gold_{name}")))
+            self._hop(f"gold_{name}", feed, lambda feed=feed, apply=apply, name=name: self._run(
+                self._bronze_stream(feed).writeStream.foreachBatch(apply)
+                .option("checkpointLocation", self.checkpoint(f"gold_{name}"))))
             self._table("gold", name)
 
     def publish_gold(self) -> DataFrame:
@@ -208,8 +233,7 @@ class Warehouse:
         tables' file listings; no data is read)."""
         digest = hashlib.sha256()
         for feed in feeds.CSV_FEEDS:
-            for name in sorted(self.spark.read.parquet(self.path("bronze", feed.folder)).inputFiles()):
-                digest.update(name.encode("utf-8"))
+            digest.update(self._feed_digest(feed).encode("ascii"))
         return digest.hexdigest()
 
     def _published_state(self) -> str | None:
