@@ -27,13 +27,15 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables and checkpoints.
 
-    It is the session's ``spark.checkpoint.dir``; when that is unset, the
-    session's warehouse folder. Both are cluster settings, so every executor
-    sees the same storage.
+    It is the session's ``spark.checkpoint.dir`` (or the context's checkpoint
+    folder); when neither is set, the session's warehouse folder. These are
+    cluster settings, so every executor sees the same storage.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
