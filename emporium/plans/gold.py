@@ -242,3 +242,17 @@ def limit_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payments per order: total paid and number of payments."""
     return payments_per_order(LandedWarehouse(spark, base_dir).payments())
+
+
+def translate_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned products with the English name of their category: the least
+    trimmed translation whose trimmed, lower-cased key matches the trimmed,
+    lower-cased category; NULL when there is none."""
+    from emporium.plans.merged import category_translation
+    from emporium.plans.entities import normalized_key
+    configure(spark)
+    products = LandedWarehouse(spark, base_dir).products()
+    names = category_translation(spark, base_dir)
+    joined = products.join(names, normalized_key(products["product_category_name"]) == names["_k"],
+                           "left")
+    return joined.select(*PRODUCTS.names, "product_category_name_english")
