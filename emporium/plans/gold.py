@@ -92,8 +92,10 @@ def order_item_fact(items: DataFrame, orders: DataFrame, payments: DataFrame,
         .join(orders.select("order_id", "customer_id", "order_purchase_timestamp"), "order_id")
         .join(paid, "order_id", "left")
     )
+    # Silver customers hold one row per (person, customer id), so no distinct
+    # (and no extra shuffle) is needed before resolving versions.
     person_versions = (
-        customers.select("customer_id", "customer_unique_id").distinct()
+        customers.select("customer_id", "customer_unique_id")
         .join(current_versions(customer_dim).select(
             "customer_unique_id",
             version_key(F.col("customer_unique_id"), F.col(START_AT)).alias("customer_sk")),
