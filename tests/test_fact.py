@@ -9,8 +9,8 @@ import xxhash
 from compare import duckdb_rows, normalized, spark_rows
 from emporium.plans.gold import LandedWarehouse
 
-SQL = (Path(__file__).resolve().parents[1] / "emporium" / "plans" / "sql"
-       / "fct_order_items_version_inputs.sql").read_text()
+SQL_DIR = Path(__file__).resolve().parents[1] / "emporium" / "plans" / "sql"
+SQL = (SQL_DIR / "fct_order_items_version_inputs.sql").read_text()
 
 
 def version_key(key, start):
@@ -26,3 +26,22 @@ def test_fact_matches_statement(spark, data_root, size):
     want = [(version_key(r[0], r[1]), version_key(r[2], r[3]), *r[4:]) for r in rows]
     got = spark_rows(LandedWarehouse(spark, base).fact())
     assert normalized(got) == normalized(want)
+
+
+def zip_key(zip_text):
+    value = xxhash.xxh64(zip_text.encode("utf-8"), seed=42).intdigest()
+    return value - (1 << 64) if value >= 1 << 63 else value
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,builder", [("dim_customers_history", "customer_dim"),
+                                          ("dim_sellers_history", "seller_dim")])
+def test_history_matches_statement(spark, data_root, size, name, builder):
+    base = f"{data_root}/{size}"
+    sql = (SQL_DIR / f"{name}.sql").read_text()
+    _names, rows = duckdb_rows(base, sql)
+    geo_at = _names.index("geo")
+    zip_at = 2 if name.startswith("dim_customers") else 1
+    want = [(*r[:geo_at], zip_key(r[zip_at]) if r[geo_at] else None, *r[geo_at + 1:]) for r in rows]
+    got = spark_rows(getattr(LandedWarehouse(spark, base), builder)())
+    assert normalized(got) == normalized(want)
