@@ -44,6 +44,17 @@ FIRST_SEEN = {
 }
 
 
+# Table comments recorded in the catalog, per layer.
+LAYER_COMMENTS = {
+    "bronze": "Landed records as loaded, typed where the feed has types; misfit text in "
+              "_rescued_data; source file and landing time kept.",
+    "silver": "Cleaned rows: not-NULL rules applied, first row per key kept where the "
+              "entity is deduplicated, geolocation key attached.",
+    "gold": "Star schema: published dimensions, type 2 customer and seller history, and "
+            "the order item fact.",
+}
+
+
 class Warehouse:
     """Paths of one warehouse under ``root`` and the hops that fill them."""
 
@@ -79,7 +90,9 @@ class Warehouse:
             if current is not None and current[0].rstrip("/").endswith(location.split(":", 1)[-1]):
                 return
             self.spark.sql(f"DROP TABLE {layer}.{name}")
-        self.spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{location}'")
+        comment = LAYER_COMMENTS[layer].replace("'", "")
+        self.spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{location}' "
+                       f"COMMENT '{name}: {comment}'")
 
     # -- hops ----------------------------------------------------------------
 
