@@ -210,7 +210,8 @@ def _maintained_history(spark: SparkSession, base_dir: str, name: str, folder: s
     wh.seed_bronze(base_dir, ["geolocations", folder])
     wh.load_silver(only=["geolocations"])
     wh.load_histories(only=[name])
-    return read_history(spark, wh.path("gold", name))
+    key = "customer_unique_id" if name == "dim_customers" else "seller_id"
+    return read_history(spark, wh.path("gold", name), key)
 
 
 def dim_customers(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -204,8 +204,8 @@ class Warehouse:
                       table=table, name=name) -> None:
                 changes = self.read("bronze", feed.folder)
                 geo = self.read("silver", "geolocations")
-                rebuild_touched(self.spark, table, f"{self.root}/_staging/{name}/{batch_id}",
-                                changes, batch, key, lambda rows: build(rows, geo))
+                rebuild_touched(self.spark, table, batch_id, changes, batch, key,
+                                lambda rows: build(rows, geo))
 
             self._hop(f"gold_{name}", feed, lambda feed=feed, apply=apply, name=name: self._run(
                 self._bronze_stream(feed).writeStream.foreachBatch(apply)
@@ -220,8 +220,8 @@ class Warehouse:
             self.read("silver", "order_items"), self.read("silver", "orders"),
             self.read("silver", "payments"), self.read("silver", "products"),
             self.read("silver", "customers"),
-            read_history(self.spark, self.path("gold", "dim_customers")),
-            read_history(self.spark, self.path("gold", "dim_sellers")))
+            read_history(self.spark, self.path("gold", "dim_customers"), "customer_unique_id"),
+            read_history(self.spark, self.path("gold", "dim_sellers"), "seller_id"))
         fact.write.mode("overwrite").parquet(self.path("gold", "fct_order_items"))
         self._table("gold", "fct_order_items")
         return self.read("gold", "fct_order_items")

@@ -36,10 +36,10 @@ def test_late_change_splits_a_version(spark, scratch):
     deliveries = [[("a", "A", "n", T[2])], [("a", "A", "n", T[0]), ("b", "Z", "n", T[0])],
                   [("a", "B", "n", T[1])]]
     for i, rows in enumerate(deliveries):
-        apply_delivery(spark, f"{scratch}/changes", f"{scratch}/hist", f"{scratch}/stage",
-                       spark.createDataFrame(rows, SCHEMA), i, "k", build, buckets=4)
+        apply_delivery(spark, f"{scratch}/changes", f"{scratch}/hist",
+                       spark.createDataFrame(rows, SCHEMA), i, "k", build)
     got = sorted((r["k"], r["city"], r["__START_AT"], r["__END_AT"])
-                 for r in read_history(spark, f"{scratch}/hist").collect())
+                 for r in read_history(spark, f"{scratch}/hist", "k").collect())
     assert got == [("a", "A", T[0], T[1]), ("a", "A", T[2], None), ("a", "B", T[1], T[2]),
                    ("b", "Z", T[0], None)]
 
@@ -49,8 +49,7 @@ def test_any_split_gives_the_same_history(spark, scratch):
             [("a", "x", 0), ("a", "y", 3), ("b", "x", 1), ("a", "x", 5), ("b", "x", 2), ("c", None, 4)]]
     whole = normalized(spark_rows(history(spark, rows)))
     for i, part in enumerate([rows[3:], rows[:3]]):
-        apply_delivery(spark, f"{scratch}/changes", f"{scratch}/hist", f"{scratch}/stage",
+        apply_delivery(spark, f"{scratch}/changes", f"{scratch}/hist",
                        spark.createDataFrame(part, SCHEMA), i, "k",
-                       lambda df: scd2_history(df, "k", "ingest_time", ["city"], ["city", "note"]),
-                       buckets=2)
-    assert normalized(spark_rows(read_history(spark, f"{scratch}/hist"))) == whole
+                       lambda df: scd2_history(df, "k", "ingest_time", ["city"], ["city", "note"]))
+    assert normalized(spark_rows(read_history(spark, f"{scratch}/hist", "k"))) == whole
