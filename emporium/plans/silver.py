@@ -4,7 +4,7 @@ Each builder takes bronze rows of one feed (typed business columns plus
 ``ingest_time``; extra bronze columns are ignored) and returns the silver
 rows. Rules are applied before deduplication, so rows failing a rule never
 shadow a valid row. The same builders serve the batch publish and each
-micro-batch of the incremental load (:mod:`emporium.plans.incremental`).
+micro-batch of the incremental load (:mod:`emporium.plans.refresh`).
 """
 
 from __future__ import annotations
@@ -99,12 +99,3 @@ def silver_reviews(bronze: DataFrame) -> DataFrame:
     """Reviews with both an order id and a review id; text kept byte for byte."""
     return quality.expect_all_or_drop(bronze.select(*_cols(REVIEWS)),
                                       [quality.VALID_ORDER_ID, quality.VALID_REVIEW_ID])
-
-
-# Silver keys whose first-seen row is kept across incremental runs.
-FIRST_SEEN_KEYS = {
-    "customers": ["customer_unique_id", "customer_id"],
-    "sellers": ["seller_id"],
-    "orders": ["order_id"],
-    "products": ["product_id"],
-}

@@ -16,10 +16,6 @@ def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     return df.sparkSession.read.parquet(path)
 
 
-def append(df: DataFrame, path: str) -> None:
-    df.write.mode("append").format("parquet").save(path)
-
-
 def job_folder(spark: SparkSession, job: str) -> str:
     """Configure the session and give one job run its own folder."""
     configure(spark)

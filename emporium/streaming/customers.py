@@ -2,9 +2,10 @@
 
 A zip's key is attached when some geolocation point with exactly that zip
 text landed within a landing-time window (365 days either way) of the
-customer row. Bounding the match by landing time is what lets a streaming
-join drop state: once both watermarks pass a row's window, no later row can
-match it, and an unmatched customer row is emitted with a NULL key.
+customer row. Bounding the match by landing time is what lets the streaming
+form (:class:`emporium.streaming.incremental.LandingWindowJoin`) drop state:
+once geolocation landings pass a row's window, no later point can match it,
+and an unmatched customer row is emitted with a NULL key.
 """
 
 from __future__ import annotations
@@ -50,23 +51,3 @@ def customers_with_geo(customers: DataFrame, geolocations: DataFrame,
     return out.select(
         *CUSTOMERS.names, "ingest_time",
         F.when(F.col("_hit"), zip_key(F.col(zip_col))).alias("geolocation_sk"))
-
-
-def customers_with_geo_stream(customers: DataFrame, geolocations: DataFrame,
-                              window_days: int = WINDOW_DAYS) -> DataFrame:
-    """Streaming plan: a left outer stream-stream join bounded by landing
-    time, with both sides watermarked so join state is evicted. Emits one row
-    per matching landing of the zip, or one unmatched row with a NULL key."""
-    c = customers.where(F.col("customer_unique_id").isNotNull()) \
-        .withWatermark("ingest_time", f"{window_days} days")
-    g = geolocations.where(F.col("geolocation_zip_code_prefix").isNotNull()).select(
-        F.col("geolocation_zip_code_prefix").alias("_zip"),
-        F.col("ingest_time").alias("_geo_time")).withWatermark("_geo_time", f"{window_days} days")
-    cond = (c["customer_zip_code_prefix"] == g["_zip"]) & (
-        g["_geo_time"].between(c["ingest_time"] - F.expr(f"INTERVAL {window_days} DAYS"),
-                               c["ingest_time"] + F.expr(f"INTERVAL {window_days} DAYS")))
-    joined = c.join(g, cond, "leftOuter")
-    return joined.select(
-        *CUSTOMERS.names, "ingest_time",
-        F.when(F.col("_zip").isNotNull(), zip_key(F.col("customer_zip_code_prefix")))
-        .alias("geolocation_sk"))

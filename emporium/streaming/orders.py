@@ -4,15 +4,14 @@ Each landing time is one micro-batch. The watermark of a batch is the
 greatest purchase time seen in earlier batches minus a delay (none for the
 first batch), so it only moves forward.
 
-Two forms are provided for each job:
-
-- ``*_stream`` functions build Structured Streaming plans (``withWatermark``,
-  windowed counts, deduplication) for a live landing stream;
-- the batch functions compute the same streams' final results from the whole
-  landed feed in one plan: the per-batch watermark is a running maximum over
-  the distinct landing times (one row per landing, so the unpartitioned
-  window is over landings, not rows), joined back to the rows by landing
-  time.
+The functions here compute the streams' final results from the whole landed
+feed in one plan: the per-batch watermark is a running maximum over the
+distinct landing times (one row per landing, so the unpartitioned window is
+over landings, not rows), joined back to the rows by landing time.
+:mod:`emporium.streaming.incremental` runs the same rules micro-batch by
+micro-batch over file streams. ``hourly_order_counts_stream`` is the plain
+Structured Streaming plan (``withWatermark``, ``dropDuplicates``, windowed
+count), whose late-row rule is Spark's own (by window end).
 """
 
 from __future__ import annotations
@@ -109,10 +108,3 @@ def dedup_within_watermark(orders: DataFrame, columns: list[str], delay_days: in
     value_of["order_id"] = F.col("order_id")
     value_of["ingest_time"] = F.col("e.t").alias("ingest_time")
     return emitted.select(*[value_of[c] for c in columns])
-
-
-def dedup_within_watermark_stream(orders: DataFrame, delay: str = "7 days") -> DataFrame:
-    """Streaming plan: drop a repeated order id while its first copy is
-    within the watermark; state is evicted as the watermark passes."""
-    rows = orders.where(F.col("order_id").isNotNull() & F.col(PURCHASE).isNotNull())
-    return rows.withWatermark(PURCHASE, delay).dropDuplicatesWithinWatermark(["order_id"])
