@@ -53,3 +53,18 @@ def test_any_split_gives_the_same_history(spark, scratch):
                        spark.createDataFrame(part, SCHEMA), i, "k",
                        lambda df: scd2_history(df, "k", "ingest_time", ["city"], ["city", "note"]))
     assert normalized(spark_rows(read_history(spark, f"{scratch}/hist", "k"))) == whole
+
+
+def test_compaction_keeps_the_current_history(spark, scratch):
+    from emporium.plans.history_store import compact_history
+
+    def build(df):
+        return scd2_history(df, "k", "ingest_time", ["city"], ["city", "note"])
+    for i, rows in enumerate([[("a", "A", "n", T[0])], [("a", "B", "n", T[1]), ("b", "Z", "n", T[0])],
+                              [("a", "C", "n", T[2])]]):
+        apply_delivery(spark, f"{scratch}/changes", f"{scratch}/hist",
+                       spark.createDataFrame(rows, SCHEMA), i, "k", build)
+    before = normalized(spark_rows(read_history(spark, f"{scratch}/hist", "k")))
+    after = compact_history(spark, f"{scratch}/hist", "k", f"{scratch}/compact", 2)
+    assert normalized(spark_rows(after)) == before
+    assert spark.read.parquet(f"{scratch}/compact").count() == sum(before.values())
