@@ -6,14 +6,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC for timestamp text and dates, ANSI-safe
-# casts done explicitly, adaptive execution for skewed joins and small stages.
+# Settings every job relies on: UTC for timestamp text and dates, and adaptive
+# execution for skewed joins and small stages. Partition overwrites that must
+# replace only their own partitions say so on the write itself.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
