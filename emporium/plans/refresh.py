@@ -58,10 +58,16 @@ LAYER_COMMENTS = {
 class Warehouse:
     """Paths of one warehouse under ``root`` and the hops that fill them."""
 
-    def __init__(self, spark: SparkSession, landing_root: str, root: str):
+    def __init__(self, spark: SparkSession, landing_root: str, root: str,
+                 first_seen: str = "anti_join"):
+        """``first_seen`` chooses how deduplicated silver hops remember keys:
+        ``"anti_join"`` checks each micro-batch against the silver table's
+        keys; ``"state"`` keeps seen keys in the streaming state store, so a
+        run's work follows the batch rather than the table."""
         self.spark = configure(spark)
         self.landing = landing_root
         self.root = root.rstrip("/")
+        self.first_seen = first_seen
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
@@ -159,12 +165,37 @@ class Warehouse:
         for name, (feed, build, keys) in FIRST_SEEN.items():
             if only is not None and name not in only:
                 continue
+            if self.first_seen == "state":
+                self._hop(f"silver_{name}", feed, lambda feed=feed, name=name, keys=keys:
+                          self._run(self._stateful_first_seen(feed, name, keys).writeStream
+                                    .format("parquet").option("path", self.path("silver", name))
+                                    .option("checkpointLocation",
+                                            self.checkpoint(f"silver_{name}"))))
+                self._table("silver", name)
+                continue
             self._hop(f"silver_{name}", feed, lambda feed=feed, build=build, name=name, keys=keys:
                       self._run(self._bronze_stream(feed).writeStream
                                 .foreachBatch(self._first_seen_batch(name, build, keys))
                                 .option("checkpointLocation", self.checkpoint(f"silver_{name}"))))
             self._table("silver", name)
 
+    def _stateful_first_seen(self, feed: feeds.Feed, name: str, keys: list[str]) -> DataFrame:
+        """Rules, then each key's first-seen row from the state store; customers
+        and sellers then look their zip up in silver geolocations."""
+        from emporium.operators.first_seen import first_seen_stream
+        from emporium.operators import quality
+        rows = self._bronze_stream(feed).select(*feed.names, "ingest_time")
+        rule = {"orders": "order_id", "products": "product_id", "customers": "customer_unique_id",
+                "sellers": "seller_id"}[name]
+        rows = rows.where(quality.passes((f"valid_{rule}", f"{rule} IS NOT NULL")))
+        first = first_seen_stream(rows, keys)
+        if name in ("customers", "sellers"):
+            zip_col = f"{name[:-1]}_zip_code_prefix"
+            lookup = silver.zip_lookup(self.read("silver", "geolocations"))
+            first = silver.with_geolocation_key(first, zip_col, lookup) \
+                .select(*feed.names, "ingest_time", "geolocation_sk")
+        return first
+
     def _first_seen_batch(self, name: str, build, keys: list[str]):
         path = self.path("silver", name)
 
