@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.feeds import CUSTOMERS, GEOLOCATIONS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS
+from emporium.feeds import (
+    CUSTOMERS, GEOLOCATIONS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS,
+)
 from emporium.functions.keys import version_key
 from emporium.operators.history import START_AT, current_versions, scd2_history
 from emporium.plans import silver

@@ -9,7 +9,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.feeds import BY_NAME, CONTACT_PAGES, CSV_FEEDS, CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, REVIEWS, read_feed, read_table
+from emporium.feeds import (
+    BY_NAME, CONTACT_PAGES, CSV_FEEDS, CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, REVIEWS, read_feed,
+    read_table,
+)
 from emporium.functions.geo import miles_to_km as to_km
 from emporium.functions.typed import typed_feed_with_file
 from emporium.operators import quality
