@@ -33,7 +33,8 @@ def _norm(v):
             return "nan"
         return float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
-        return str(v.quantize(decimal.Decimal("0.01"))) if v == v.quantize(decimal.Decimal("0.01")) else str(v)
+        cents = v.quantize(decimal.Decimal("0.01"))
+        return str(cents) if v == cents else str(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)

@@ -24,7 +24,8 @@ SCHEMA = "order_id string, customer_id string, order_status string, ingest_time
 
 
 def replay(spark, rows):
-    target = spark.createDataFrame([], "order_sk bigint, order_id string, customer_id string, order_status string")
+    target = spark.createDataFrame(
+        [], "order_sk bigint, order_id string, customer_id string, order_status string")
     src = run_sources(spark.createDataFrame(rows, SCHEMA).where("order_id IS NOT NULL"), ["order_id"])
     for t in T:
         run = src.where(F.col("ingest_time") == F.lit(t)).drop("ingest_time")
@@ -56,7 +57,8 @@ def test_upsert_null_key_inserts_and_duplicates_fail(spark):
 
 
 def test_scd2_merge_closes_and_opens_in_one_run(spark):
-    cols = "seller_sk bigint, seller_id string, seller_city string, start_date date, end_date date, is_current boolean"
+    cols = ("seller_sk bigint, seller_id string, seller_city string, start_date date, "
+            "end_date date, is_current boolean")
     target = spark.createDataFrame([(1, "s1", "a", dt.date(2018, 1, 1), None, True)], cols)
     source = spark.createDataFrame([("s1", "b"), ("s2", None)], "seller_id string, seller_city string")
     out = scd2_merge(target, source, "seller_id", ["seller_city"], F.lit(dt.date(2018, 1, 5)), "seller_sk")
@@ -74,7 +76,8 @@ def test_day_grained_history_equals_replay(spark):
             ("s1", "z9", "c", T[2]), ("s2", "z2", None, T[3]), ("s3", "z3", "d", T[3])]
     schema = "seller_id string, seller_zip_code_prefix string, seller_city string, ingest_time timestamp"
     feed = spark.createDataFrame(rows, schema)
-    lookup = spark.createDataFrame([("z1",)], "_zip string").select("_zip", F.xxhash64("_zip").alias("geolocation_sk"))
+    lookup = spark.createDataFrame([("z1",)], "_zip string").select(
+        "_zip", F.xxhash64("_zip").alias("geolocation_sk"))
     got = day_grained_history(feed, "seller_id", ["seller_id", "seller_zip_code_prefix", "seller_city"],
                               ["seller_city"], lookup, "seller_zip_code_prefix", "seller_sk")
     cols = ("seller_sk bigint, seller_id string, seller_zip_code_prefix string, seller_city string, "
@@ -83,5 +86,6 @@ def test_day_grained_history_equals_replay(spark):
     for t in T:
         run = feed.where(F.col("ingest_time") == F.lit(t)).drop("ingest_time")
         run = run.join(lookup, run.seller_zip_code_prefix == lookup._zip, "left").drop("_zip")
-        target = scd2_merge(target, run, "seller_id", ["seller_city"], F.lit(t.date()), "seller_sk").checkpoint()
+        target = scd2_merge(target, run, "seller_id", ["seller_city"], F.lit(t.date()),
+                            "seller_sk").checkpoint()
     assert normalized(spark_rows(got)) == normalized(spark_rows(target))
