@@ -136,6 +136,20 @@ def mix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return taken.select("slot", "at", "doc_id", "pass", "first", "words"), numbered
 
 
+def mixed_texts(docs: DataFrame) -> DataFrame:
+    """The mix as rows of ``docs``: one per pass over a document, cut to the words that the pass takes.
+
+    A source's last pass may end inside a document; every other row is whole.
+    """
+    taken, numbered = mix(docs.select("doc_id", "text", "source"))
+    passes = taken.groupBy("doc_id", "pass").agg(F.min("first").alias("_first"), F.sum("words").alias("_words")).join(
+        numbered.select("doc_id", F.col("size").alias("_size")), "doc_id").drop("pass")
+    pieces = F.regexp_extract_all("text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0))
+    part = F.array_join(F.slice(pieces, (F.col("_first") + 1).cast("int"), F.col("_words").cast("int")), "")
+    return docs.join(passes, "doc_id").withColumn(
+        "text", F.when(F.col("_words") < F.col("_size"), part).otherwise(F.col("text"))).select(*docs.columns)
+
+
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of every document the mix takes, with its source's size and target."""
     configure(spark)

@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from emporium.session import configure
 
-LINES = 48
-THRESHOLD = 0.6       # share of the windows that a candidate falls into
-FIRST_WIDTH = 0.6     # in standard deviations of a random projection
-WIDEN = 1.35
-CANDIDATES = 150      # wanted per query and block, at least
+LINES = 64
+THRESHOLD = 0.7       # share of the windows that a candidate falls into
+FIRST_WIDTH = 0.5     # of a window, each way; projections of unit vectors vary by about 1
+WIDEN = 1.15
+CANDIDATES = 2000     # wanted per query and block, at least
 VECTORS_PER_BLOCK = 20_000
 QUERIES_PER_BLOCK = 2_000
 SEED = 7
@@ -42,18 +42,18 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
                  k: int) -> Iterator[tuple[int, int, float]]:
     """(query, vector, cosine) of the ``k`` nearest candidates of each query, the query's own id left out."""
     lengths, asked = np.sqrt((vectors * vectors).sum(1)), np.sqrt((queries * queries).sum(1))
-    lines = np.random.default_rng(SEED).standard_normal((vectors.shape[1], LINES))
-    values = (vectors / lengths[:, None]) @ lines
-    order = np.argsort(values, axis=0, kind="stable")
-    ranked = np.take_along_axis(values, order, axis=0)
-    centres = (queries / asked[:, None]) @ lines
-    spread = 1 / np.sqrt(vectors.shape[1])
+    lines = np.random.default_rng(SEED).standard_normal((LINES, vectors.shape[1]))
+    values = lines @ (vectors / lengths[:, None]).T
+    order = np.argsort(values, axis=1)
+    ranked = np.take_along_axis(values, order, axis=1)
+    centres = (queries / asked[:, None]) @ lines.T
     wanted, enough = min(len(ids), max(CANDIDATES, k + 1)), int(np.ceil(THRESHOLD * LINES))
+    width = FIRST_WIDTH
     for q in range(len(query_ids)):
-        width = FIRST_WIDTH * spread
+        width /= WIDEN  # the last query's width is a good start, one step back
         while True:
-            hit = [order[np.searchsorted(ranked[:, j], c - width):np.searchsorted(ranked[:, j], c + width, "right"), j]
-                   for j, c in enumerate(centres[q])]
+            hit = [order[j, row.searchsorted(c - width):row.searchsorted(c + width, "right")]
+                   for j, (row, c) in enumerate(zip(ranked, centres[q]))]
             near = np.flatnonzero(np.bincount(np.concatenate(hit), minlength=len(ids)) >= enough)
             if len(near) >= wanted:
                 break
