@@ -205,15 +205,13 @@ def dim_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
 def _maintained_history(spark: SparkSession, base_dir: str, name: str, folder: str) -> DataFrame:
     """Run the history hop: a stream over bronze whose batches rebuild the
     touched keys in the bucketed gold table."""
-    from emporium.plans.history_store import read_history
     from emporium.plans.refresh import Warehouse
     wh = Warehouse(spark, "", f"{job_folder(spark, name)}/warehouse")
     wh.register()
     wh.seed_bronze(base_dir, ["geolocations", folder])
     wh.load_silver(only=["geolocations"])
     wh.load_histories(only=[name])
-    key = "customer_unique_id" if name == "dim_customers" else "seller_id"
-    return read_history(spark, wh.path("gold", name), key)
+    return wh.read("gold", name)
 
 
 def dim_customers(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 from emporium import feeds
 from emporium.plans import bronze, gold, silver
 from emporium.plans.history_store import read_history, rebuild_touched
+from emporium.plans.tables import read_if_written
 from emporium.session import configure
+from emporium.sources.landing import ANY_AGE
 
 BATCH = "_batch"
 
@@ -39,9 +41,11 @@ STATELESS = {
 FIRST_SEEN = {
     "orders": (feeds.ORDERS, silver.silver_orders, ["order_id"]),
     "products": (feeds.PRODUCTS, silver.silver_products, ["product_id"]),
-    "customers": (feeds.CUSTOMERS, None, ["customer_unique_id", "customer_id"]),
-    "sellers": (feeds.SELLERS, None, ["seller_id"]),
+    "customers": (feeds.CUSTOMERS, silver.first_customers, ["customer_unique_id", "customer_id"]),
+    "sellers": (feeds.SELLERS, silver.first_sellers, ["seller_id"]),
 }
+# Entities that carry the geolocation key of their zip, and the zip's column.
+ZIPS = {"customers": "customer_zip_code_prefix", "sellers": "seller_zip_code_prefix"}
 
 
 # Table comments recorded in the catalog, per layer.
@@ -59,15 +63,22 @@ class Warehouse:
     """Paths of one warehouse under ``root`` and the hops that fill them."""
 
     def __init__(self, spark: SparkSession, landing_root: str, root: str,
-                 first_seen: str = "anti_join"):
+                 first_seen: str = "anti_join", catalog_prefix: str | None = None):
         """``first_seen`` chooses how deduplicated silver hops remember keys:
         ``"anti_join"`` checks each micro-batch against the silver table's
         keys; ``"state"`` keeps seen keys in the streaming state store, so a
-        run's work follows the batch rather than the table."""
+        run's work follows the batch rather than the table.
+
+        The layers' databases are named bronze, silver and gold after
+        ``catalog_prefix``. By default that is made from ``root``, so that two
+        warehouses never share a table name."""
         self.spark = configure(spark)
         self.landing = landing_root
         self.root = root.rstrip("/")
         self.first_seen = first_seen
+        self.catalog_prefix = catalog_prefix if catalog_prefix is not None else \
+            f"wh_{hashlib.sha256(self.root.encode()).hexdigest()[:10]}_"
+        self._digests: dict[str, str] = {}
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
@@ -80,30 +91,26 @@ class Warehouse:
 
     # -- catalog -------------------------------------------------------------
 
+    def database(self, layer: str) -> str:
+        return f"{self.catalog_prefix}{layer}"
+
     def register(self) -> None:
-        """Create the layer databases, and a table over each written path."""
+        """Create the layer databases if absent."""
         for layer in ("bronze", "silver", "gold"):
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} "
+                           f"LOCATION '{self.root}/{layer}'")
 
     def _table(self, layer: str, name: str) -> None:
-        """Register the table at its path if absent; a registration left by a
-        warehouse at another path is repointed here (external tables: the
-        catalog entry is replaced, no data is touched)."""
-        location = self.path(layer, name)
-        if self.spark.catalog.tableExists(f"{layer}.{name}"):
-            current = self.spark.sql(f"DESCRIBE TABLE EXTENDED {layer}.{name}") \
-                .where("col_name = 'Location'").select("data_type").first()
-            if current is not None and current[0].rstrip("/").endswith(location.split(":", 1)[-1]):
-                return
-            self.spark.sql(f"DROP TABLE {layer}.{name}")
+        """Register an external table over the path if the name is free."""
         comment = LAYER_COMMENTS[layer].replace("'", "")
-        self.spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{location}' "
-                       f"COMMENT '{name}: {comment}'")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.database(layer)}.{name} USING parquet "
+                       f"LOCATION '{self.path(layer, name)}' COMMENT '{name}: {comment}'")
 
     # -- hops ----------------------------------------------------------------
 
     def load_bronze(self) -> int:
         taken = 0
+        self._digests.clear()
         for feed in feeds.CSV_FEEDS:
             taken += bronze.load_bronze(self.spark, self.landing, feed,
                                         self.path("bronze", feed.folder),
@@ -113,25 +120,24 @@ class Warehouse:
 
     def _bronze_stream(self, feed: feeds.Feed) -> DataFrame:
         schema = self.spark.read.parquet(self.path("bronze", feed.folder)).schema
-        return self.spark.readStream.schema(schema).parquet(self.path("bronze", feed.folder))
+        return self.spark.readStream.schema(schema).option("maxFileAge", ANY_AGE).parquet(self.path("bronze", feed.folder))
 
     def _feed_digest(self, feed: feeds.Feed) -> str:
-        """Digest of one bronze table's committed files (listing only)."""
-        digest = hashlib.sha256()
-        for name in sorted(self.spark.read.parquet(self.path("bronze", feed.folder)).inputFiles()):
-            digest.update(name.encode("utf-8"))
-        return digest.hexdigest()
-
-    def _hop(self, hop: str, feed: feeds.Feed, start) -> None:
-        """Run a hop over ``feed``'s bronze table unless that table is unchanged
-        since the hop last finished (its stream would find nothing new)."""
+        """Digest of one bronze table's committed files, listed once after each load."""
+        if feed.folder not in self._digests:
+            digest = hashlib.sha256()
+            for name in sorted(self.spark.read.parquet(self.path("bronze", feed.folder)).inputFiles()):
+                digest.update(name.encode("utf-8"))
+            self._digests[feed.folder] = digest.hexdigest()
+        return self._digests[feed.folder]
+
+    def _hop(self, hop: str, feed: feeds.Feed, start, *more: feeds.Feed) -> None:
+        """Run a hop over the bronze tables of ``feed`` and ``more`` unless they are
+        unchanged since the hop last finished (it would find nothing new)."""
         marker = f"{self.root}/_markers/{hop}"
-        digest = self._feed_digest(feed)
-        try:
-            done = self.spark.read.parquet(marker).first()[0]
-        except Exception:  # the hop has not finished before
-            done = None
-        if done == digest:
+        digest = "-".join(self._feed_digest(f) for f in (feed, *more))
+        done = read_if_written(self.spark, marker)
+        if done is not None and done.first()[0] == digest:
             return
         start()
         self.spark.createDataFrame([(digest,)], "digest string").write.mode("overwrite") \
@@ -148,6 +154,7 @@ class Warehouse:
         bronze rows are one projection away), for feeds already landed as
         tables rather than files."""
         from emporium.sources.landed import landed_bronze
+        self._digests.clear()
         for feed in feeds.CSV_FEEDS:
             if feed.folder in names:
                 landed_bronze(self.spark, base_dir, feed).write.mode("append") \
@@ -165,52 +172,54 @@ class Warehouse:
         for name, (feed, build, keys) in FIRST_SEEN.items():
             if only is not None and name not in only:
                 continue
+            target = self.path("cleaned" if name in ZIPS else "silver", name)
             if self.first_seen == "state":
-                self._hop(f"silver_{name}", feed, lambda feed=feed, name=name, keys=keys:
-                          self._run(self._stateful_first_seen(feed, name, keys).writeStream
-                                    .format("parquet").option("path", self.path("silver", name))
-                                    .option("checkpointLocation",
-                                            self.checkpoint(f"silver_{name}"))))
+                self._hop(f"silver_{name}", feed, lambda: self._run(
+                    self._stateful_first_seen(feed, name, keys).writeStream
+                    .format("parquet").option("path", target)
+                    .option("checkpointLocation", self.checkpoint(f"silver_{name}"))))
+                self._publish_with_zip_key("silver", name, feed, name)
                 self._table("silver", name)
                 continue
             self._hop(f"silver_{name}", feed, lambda feed=feed, build=build, name=name, keys=keys:
                       self._run(self._bronze_stream(feed).writeStream
-                                .foreachBatch(self._first_seen_batch(name, build, keys))
+                                .foreachBatch(self._first_seen_batch(target, build, keys))
                                 .option("checkpointLocation", self.checkpoint(f"silver_{name}"))))
+            self._publish_with_zip_key("silver", name, feed, name)
             self._table("silver", name)
 
+    def _publish_with_zip_key(self, layer: str, name: str, feed: feeds.Feed, cleaned: str,
+                              read=None) -> None:
+        """Customers, sellers and their histories are kept without the geolocation
+        key, which a later survey of their zip may bring. It is joined on here,
+        whenever they or the geolocations changed."""
+        if cleaned not in ZIPS:
+            return
+
+        def publish() -> None:
+            rows = read() if read else self.read("cleaned", name).withColumn("geolocation_sk", F.lit(None))
+            lookup = silver.zip_lookup(self.read("silver", "geolocations"))
+            keyed = silver.with_geolocation_key(rows.drop("geolocation_sk"), ZIPS[cleaned], lookup)
+            keyed.select(*rows.columns).write.mode("overwrite").parquet(self.path(layer, name))
+
+        self._hop(f"{layer}_{name}_published", feed, publish, feeds.GEOLOCATIONS)
+
     def _stateful_first_seen(self, feed: feeds.Feed, name: str, keys: list[str]) -> DataFrame:
-        """Rules, then each key's first-seen row from the state store; customers
-        and sellers then look their zip up in silver geolocations."""
+        """Rules, then each key's first-seen row from the state store."""
         from emporium.operators.first_seen import first_seen_stream
         from emporium.operators import quality
         rows = self._bronze_stream(feed).select(*feed.names, "ingest_time")
         rule = {"orders": "order_id", "products": "product_id", "customers": "customer_unique_id",
                 "sellers": "seller_id"}[name]
         rows = rows.where(quality.passes((f"valid_{rule}", f"{rule} IS NOT NULL")))
-        first = first_seen_stream(rows, keys)
-        if name in ("customers", "sellers"):
-            zip_col = f"{name[:-1]}_zip_code_prefix"
-            lookup = silver.zip_lookup(self.read("silver", "geolocations"))
-            first = silver.with_geolocation_key(first, zip_col, lookup) \
-                .select(*feed.names, "ingest_time", "geolocation_sk")
-        return first
-
-    def _first_seen_batch(self, name: str, build, keys: list[str]):
-        path = self.path("silver", name)
+        return first_seen_stream(rows, keys)
 
+    def _first_seen_batch(self, path: str, build, keys: list[str]):
         def write(batch: DataFrame, batch_id: int) -> None:
-            if build is None:
-                geo = self.read("silver", "geolocations")
-                builder = silver.silver_customers if name == "customers" else silver.silver_sellers
-                rows = builder(batch, geo)
-            else:
-                rows = build(batch)
-            try:
-                seen = self.spark.read.parquet(path).where(F.col(BATCH) != batch_id).select(*keys)
-            except Exception:  # first batch: no silver table yet
-                seen = None
-            if seen is not None:
+            rows = build(batch)
+            written = read_if_written(self.spark, path)
+            if written is not None:
+                seen = written.where(F.col(BATCH) != batch_id).select(*keys)
                 cond = F.lit(True)
                 for k in keys:
                     cond = cond & rows[k].eqNullSafe(seen[k])
@@ -221,26 +230,29 @@ class Warehouse:
 
     def load_histories(self, only: list[str] | None = None) -> None:
         specs = {
-            "dim_customers": (feeds.CUSTOMERS, "customer_unique_id",
-                              lambda rows, geo: gold.customer_history(gold.customer_changes(rows, geo))),
-            "dim_sellers": (feeds.SELLERS, "seller_id",
-                            lambda rows, geo: gold.seller_history(gold.seller_changes(rows, geo))),
+            "dim_customers": (feeds.CUSTOMERS, "customer_unique_id", gold.customer_history),
+            "dim_sellers": (feeds.SELLERS, "seller_id", gold.seller_history),
         }
         for name, (feed, key, build) in specs.items():
             if only is not None and name not in only:
                 continue
-            table = self.path("gold", name)
+            table = self.path("cleaned", name)
 
             def apply(batch: DataFrame, batch_id: int, feed=feed, key=key, build=build,
                       table=table, name=name) -> None:
-                changes = self.read("bronze", feed.folder)
-                geo = self.read("silver", "geolocations")
-                rebuild_touched(self.spark, table, batch_id, changes, batch, key,
-                                lambda rows: build(rows, geo))
+                changes = self.read("bronze", feed.folder).select(*feed.names, "ingest_time")
+                # The key column is filled in on publishing.
+                rebuild_touched(self.spark, table, batch_id, changes, batch, key, lambda rows: build(
+                    rows.select(*feed.names, "ingest_time", F.lit(None).cast("bigint").alias("geolocation_sk"))))
 
             self._hop(f"gold_{name}", feed, lambda feed=feed, apply=apply, name=name: self._run(
                 self._bronze_stream(feed).writeStream.foreachBatch(apply)
                 .option("checkpointLocation", self.checkpoint(f"gold_{name}"))))
+
+            def current(table=table, key=key) -> DataFrame:
+                return read_history(self.spark, table, key)
+
+            self._publish_with_zip_key("gold", name, feed, name.removeprefix("dim_"), current)
             self._table("gold", name)
 
     def publish_gold(self) -> DataFrame:
@@ -251,8 +263,7 @@ class Warehouse:
             self.read("silver", "order_items"), self.read("silver", "orders"),
             self.read("silver", "payments"), self.read("silver", "products"),
             self.read("silver", "customers"),
-            read_history(self.spark, self.path("gold", "dim_customers"), "customer_unique_id"),
-            read_history(self.spark, self.path("gold", "dim_sellers"), "seller_id"))
+            self.read("gold", "dim_customers"), self.read("gold", "dim_sellers"))
         fact.write.mode("overwrite").parquet(self.path("gold", "fct_order_items"))
         self._table("gold", "fct_order_items")
         return self.read("gold", "fct_order_items")
@@ -283,7 +294,5 @@ class Warehouse:
     def _published_state(self) -> str | None:
         """Bronze state the gold tables were last published from; a run that
         stopped before publishing leaves it behind, so the next run publishes."""
-        try:
-            return self.spark.read.parquet(self.path("gold", "_published")).first()[0]
-        except Exception:  # never published
-            return None
+        published = read_if_written(self.spark, self.path("gold", "_published"))
+        return None if published is None else published.first()[0]

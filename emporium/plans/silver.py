@@ -53,20 +53,27 @@ def with_geolocation_key(df: DataFrame, zip_col: str, lookup: DataFrame) -> Data
     return joined.drop("_zip")
 
 
-def silver_customers(bronze: DataFrame, geolocations: DataFrame) -> DataFrame:
-    """One row per (person, customer id): the earliest landed, with the
-    geolocation key."""
+def first_customers(bronze: DataFrame) -> DataFrame:
+    """One row per (person, customer id): the earliest landed."""
     rows = bronze.select(*_cols(CUSTOMERS)).where(F.col("customer_unique_id").isNotNull())
-    first = earliest_row(rows, ["customer_unique_id", "customer_id"])
-    out = with_geolocation_key(first, "customer_zip_code_prefix", zip_lookup(geolocations))
+    return earliest_row(rows, ["customer_unique_id", "customer_id"])
+
+
+def first_sellers(bronze: DataFrame) -> DataFrame:
+    """One row per seller: the earliest landed."""
+    rows = bronze.select(*_cols(SELLERS)).where(F.col("seller_id").isNotNull())
+    return earliest_row(rows, ["seller_id"])
+
+
+def silver_customers(bronze: DataFrame, geolocations: DataFrame) -> DataFrame:
+    """First customer rows with the geolocation key."""
+    out = with_geolocation_key(first_customers(bronze), "customer_zip_code_prefix", zip_lookup(geolocations))
     return out.select(*_cols(CUSTOMERS), "geolocation_sk")
 
 
 def silver_sellers(bronze: DataFrame, geolocations: DataFrame) -> DataFrame:
-    """One row per seller: the earliest landed, with the geolocation key."""
-    rows = bronze.select(*_cols(SELLERS)).where(F.col("seller_id").isNotNull())
-    first = earliest_row(rows, ["seller_id"])
-    out = with_geolocation_key(first, "seller_zip_code_prefix", zip_lookup(geolocations))
+    """First seller rows with the geolocation key."""
+    out = with_geolocation_key(first_sellers(bronze), "seller_zip_code_prefix", zip_lookup(geolocations))
     return out.select(*_cols(SELLERS), "geolocation_sk")
 
 

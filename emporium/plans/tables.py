@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.session import configure, run_folder
@@ -16,6 +17,19 @@ def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     return df.sparkSession.read.parquet(path)
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``; None if the path is absent or no data file was written yet.
+
+    Any other error is raised: storage that fails to answer is not an empty table.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def job_folder(spark: SparkSession, job: str) -> str:
     """Configure the session and give one job run its own folder."""
     configure(spark)

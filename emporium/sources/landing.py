@@ -15,6 +15,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from emporium.feeds import LANDED_AT, REVIEWS, SOURCE_FILE, Feed
 
+# File streams skip files much older than the newest one unless told otherwise.
+ANY_AGE = "36500d"
+
 # Feeds whose quoted values may hold line breaks.
 MULTILINE_FEEDS = {REVIEWS.name}
 
@@ -77,11 +80,11 @@ def stream_landing(spark: SparkSession, landing_root: str, feed: Feed,
     """Stream of records from files not taken in before, oldest file first.
 
     The stream's checkpoint remembers every file taken in, so a restarted
-    load neither repeats nor skips a file. ``max_files_per_trigger`` bounds
-    each micro-batch.
+    load neither repeats nor skips a file, however old it is when it lands.
+    ``max_files_per_trigger`` bounds each micro-batch.
     """
     path = f"{landing_root.rstrip('/')}/{feed.folder}"
-    reader = _reader(spark.readStream, feed, columns)
+    reader = _reader(spark.readStream, feed, columns).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return with_landing_columns(reader.csv(path), feed)
