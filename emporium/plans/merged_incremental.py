@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from emporium.operators.sequence import positions
 from emporium.plans.merged import RUN, first_and_last, run_sources
+from emporium.plans.tables import read_if_written
 
 BATCH = "_batch"
 BATCH_BUCKET = "_bucket"
@@ -74,12 +75,6 @@ class MergedDimension:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
-    def _read(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except Exception:  # not written yet
-            return None
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*self.columns, RUN)
         for k in self.keys:
@@ -88,27 +83,35 @@ class MergedDimension:
         # At most ``buckets`` small integers: a bounded list for partition pruning.
         hit = [r[0] for r in rows.select(self._bucket().alias("b")).distinct().collect()]
         if hit:
-            maxima = self._read(self.max_path)
-            start = 0
-            if maxima is not None:
-                start = maxima.where(F.col(BATCH) < batch_id).agg(F.max("max_key")).first()[0] or 0
-            table = self._read(self.table_path)
-            target = None if table is None else \
-                table.where(F.col(BATCH_BUCKET).isin(hit)).drop(BATCH_BUCKET)
-            merged = merge_landings(target, rows, self.keys, self.columns, self.update_cols,
-                                    self.sk, start=start)
+            maxima = read_if_written(self.spark, self.max_path)
             staging = f"{self.root}/staging/{batch_id}"
-            merged.withColumn(BATCH_BUCKET, self._bucket()).write.mode("overwrite").parquet(staging)
+            # The greatest key is recorded once staging is whole. A batch that comes
+            # again after that publishes the same rows, so no key changes.
+            if maxima is None or maxima.where(F.col(BATCH) == batch_id).isEmpty():
+                self._stage(rows, hit, maxima, batch_id, staging)
             (self.spark.read.parquet(staging).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_BUCKET)
              .parquet(self.table_path))
-            top = self.spark.read.parquet(staging).agg(F.max(self.sk)).first()[0] or 0
-            latest = self.spark.createDataFrame([(batch_id, max(top, start))],
-                                                f"{BATCH} bigint, max_key bigint")
-            (latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(BATCH).parquet(self.max_path))
         rows.unpersist()
 
+    def _stage(self, rows: DataFrame, hit: list[int], maxima: DataFrame | None, batch_id: int,
+               staging: str) -> None:
+        """Write the touched buckets, merged, to ``staging``, then the greatest key given so far."""
+        start = 0
+        if maxima is not None:
+            start = maxima.where(F.col(BATCH) < batch_id).agg(F.max("max_key")).first()[0] or 0
+        table = read_if_written(self.spark, self.table_path)
+        target = None if table is None else \
+            table.where(F.col(BATCH_BUCKET).isin(hit)).drop(BATCH_BUCKET)
+        merged = merge_landings(target, rows, self.keys, self.columns, self.update_cols,
+                                self.sk, start=start)
+        merged.withColumn(BATCH_BUCKET, self._bucket()).write.mode("overwrite").parquet(staging)
+        top = self.spark.read.parquet(staging).agg(F.max(self.sk)).first()[0] or 0
+        latest = self.spark.createDataFrame([(batch_id, max(top, start))],
+                                            f"{BATCH} bigint, max_key bigint")
+        (latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BATCH).parquet(self.max_path))
+
     def run(self, stream: DataFrame, checkpoint: str) -> None:
         (stream.writeStream.foreachBatch(self.process)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True)
