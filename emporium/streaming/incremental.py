@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from emporium.operators.rows import pick_row
 from emporium.streaming.orders import PURCHASE, dedup_within_watermark
+from emporium.plans.tables import read_if_written
 
 BATCH = "_batch"
 
@@ -27,10 +28,8 @@ def _write_partition(df: DataFrame, batch_id: int, path: str) -> None:
 
 
 def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).where(F.col(BATCH) < batch_id).drop(BATCH)
-    except Exception:  # no state written yet
-        return None
+    table = read_if_written(spark, path)
+    return None if table is None else table.where(F.col(BATCH) < batch_id).drop(BATCH)
 
 
 class _LandingSteps:
@@ -136,9 +135,8 @@ class WatermarkDeduplicator(_LandingSteps):
         batch.unpersist()
 
     def _state(self, batch_id: int) -> DataFrame | None:
-        try:
-            table = self.spark.read.parquet(self.state_path)
-        except Exception:  # no state written yet
+        table = read_if_written(self.spark, self.state_path)
+        if table is None:
             return None
         previous = table.where(F.col(BATCH) < batch_id).agg(F.max(BATCH)).first()[0]
         if previous is None:
@@ -173,6 +171,7 @@ class LandingWindowJoin:
         self.window = window_days * 86400
         self.geo_path = f"{self.root}/geo_landings"
         self.waiting_path = f"{self.root}/state/waiting"
+        self.steps_path = f"{self.root}/state/steps"
         self.out_path = f"{self.root}/out"
 
     def _geo_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -181,27 +180,31 @@ class LandingWindowJoin:
             F.col("ingest_time").alias("_geo_time")).distinct()
         _write_partition(pairs, batch_id, self.geo_path)
 
-    def _latest(self, path: str, below: int | None = None) -> DataFrame | None:
-        try:
-            table = self.spark.read.parquet(path)
-        except Exception:  # nothing written yet
-            return None
-        if below is not None:
-            table = table.where(F.col(BATCH) < below)
-        last = table.agg(F.max(BATCH)).first()[0]
-        return None if last is None else table.where(F.col(BATCH) == last).drop(BATCH)
+    def _step(self, batch_id: int, emptied: bool) -> None:
+        """Record a batch. Waiting rows alone can't tell the last batch, as it may leave none."""
+        _write_partition(self.spark.createDataFrame([(emptied,)], "emptied boolean"), batch_id, self.steps_path)
+
+    def _waiting(self, below: int | None = None) -> tuple[int, DataFrame | None]:
+        """The last batch (before ``below``) and the rows it left waiting."""
+        steps = read_if_written(self.spark, self.steps_path)
+        if steps is not None and below is not None:
+            steps = steps.where(F.col(BATCH) < below)
+        last = None if steps is None else steps.orderBy(F.desc(BATCH)).select(BATCH, "emptied").first()
+        if last is None:
+            return -1, None
+        table = None if last["emptied"] else read_if_written(self.spark, self.waiting_path)
+        return last[BATCH], None if table is None else table.where(F.col(BATCH) == last[BATCH]).drop(BATCH)
 
     def _customer_batch(self, columns: list[str]):
         from emporium.functions.keys import zip_key
 
         def process(batch: DataFrame, batch_id: int) -> None:
             rows = batch.where(F.col("customer_unique_id").isNotNull()).select(*columns)
-            waiting = self._latest(self.waiting_path, below=batch_id)
+            _, waiting = self._waiting(below=batch_id)
             if waiting is not None:
                 rows = rows.unionByName(waiting)
-            try:
-                geo = self.spark.read.parquet(self.geo_path).drop(BATCH)
-            except Exception:  # no geolocation has landed yet
+            geo = read_if_written(self.spark, self.geo_path)
+            if geo is None:
                 geo = self.spark.createDataFrame([], "_zip string, _geo_time timestamp")
             horizon = geo.agg(F.max("_geo_time")).first()[0]
             zip_col = "customer_zip_code_prefix"
@@ -221,6 +224,7 @@ class LandingWindowJoin:
                 batch_id, self.out_path)
             _write_partition(marked.where(~(F.col("_hit") | closed)).select(*columns),
                              batch_id, self.waiting_path)
+            self._step(batch_id, emptied=False)
             marked.unpersist()
         return process
 
@@ -236,13 +240,12 @@ class LandingWindowJoin:
 
     def finish(self) -> None:
         """The streams have ended: emit every waiting row unmatched."""
-        waiting = self._latest(self.waiting_path)
+        last, waiting = self._waiting()
         if waiting is None:
             return
-        last = self.spark.read.parquet(self.waiting_path).agg(F.max(BATCH)).first()[0]
         flushed = waiting.withColumn("geolocation_sk", F.lit(None).cast("bigint"))
-        _write_partition(flushed, last + 1, self.out_path)
-        _write_partition(waiting.limit(0), last + 1, self.waiting_path)
+        _write_partition(flushed, -1 - last, self.out_path)  # a number that no batch has
+        self._step(last, emptied=True)
 
     def result(self) -> DataFrame:
         return self.spark.read.parquet(self.out_path).drop(BATCH)
