@@ -12,8 +12,11 @@ from emporium.plans.tables import job_folder
 def write_partitioned(df: DataFrame, path: str, column: str) -> DataFrame:
     """Write ``df`` with one folder per value of ``column`` (NULL gets its own
     folder) and read it back with the written schema, so partition values are
-    not re-typed by inference."""
-    (df.repartition(column).write.mode("overwrite").partitionBy(column).parquet(path))
+    not re-typed by inference.
+
+    Rows are gathered by value so that each folder gets few files, but adaptive
+    execution may split a value that holds much of the table."""
+    (df.hint("rebalance", F.col(column)).write.mode("overwrite").partitionBy(column).parquet(path))
     schema = df.select(*[c for c in df.columns if c != column], column).schema
     return df.sparkSession.read.schema(schema).parquet(path).select(*df.columns)
 
