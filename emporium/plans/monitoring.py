@@ -18,6 +18,7 @@ from emporium.functions.typed import typed_feed_with_file
 from emporium.operators import quality
 from emporium.operators.rows import latest_row
 from emporium.plans.gold import LandedWarehouse
+from emporium.plans.tables import job_folder, overwrite
 from emporium.session import configure
 from emporium.sources.contacts import flatten_contacts
 
@@ -66,13 +67,20 @@ def _rule_feeds(spark: SparkSession, base_dir: str):
 
 
 def quarantine_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows of each ruled feed that fail a not-NULL rule, with the failed rules."""
-    configure(spark)
+    """Split each ruled feed by its not-NULL rules and return the quarantine."""
+    return split_feeds(spark, base_dir, job_folder(spark, "quarantine_rows"))
+
+
+def split_feeds(spark: SparkSession, base_dir: str, folder: str) -> DataFrame:
+    """Write each ruled feed's kept rows to ``folder``/silver/<feed>, and all rows that fail
+    a not-NULL rule to ``folder``/quarantine with the failed rules; return the latter.
+    A second run replaces both."""
     parts = []
     for feed, rules, raw in _rule_feeds(spark, base_dir):
-        _kept, flagged = quality.split_quarantine(raw, rules, feed.names)
+        kept, flagged = quality.split_quarantine(raw, rules, feed.names)
+        overwrite(kept, f"{folder}/silver/{feed.name}")
         parts.append(flagged.select(F.lit(feed.name).alias("feed"), "*"))
-    return reduce(DataFrame.unionByName, parts)
+    return overwrite(reduce(DataFrame.unionByName, parts), f"{folder}/quarantine")
 
 
 def quarantine_alert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,12 +130,6 @@ def late_rows_by_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def bronze_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One flat row per contact record over every landed CRM page."""
-    configure(spark)
-    return flatten_contacts(read_table(spark, base_dir, CONTACT_PAGES))
-
-
 def miles_to_km(spark: SparkSession, base_dir: str) -> DataFrame:
     """Line quantities taken as miles, converted to kilometres."""
     configure(spark)
