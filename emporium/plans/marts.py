@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from emporium.functions.geo import haversine_km
 from emporium.operators.sequence import positions
 from emporium.plans.entities import Entities, delivery_columns, month_of
-from emporium.session import configure
+from emporium.session import configure, ensure_checkpoint_dir
 
 
 def _money_sum(col) -> F.Column:
@@ -214,6 +214,8 @@ def rfm_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     e = _ents(spark, base_dir)
     summary = customer_summary(e).select("customer_unique_id", "last_purchase", "orders",
                                          "total_spent")
+    ensure_checkpoint_dir(spark)
+    summary = summary.checkpoint()  # read by each ranking and the count
     n = summary.select(F.count(F.lit(1))).scalar()
     scored = summary
     for measure, score in (("last_purchase", "r_score"), ("orders", "f_score"),
@@ -264,46 +266,25 @@ def seller_customer_distance(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("items"), F.avg(km).alias("avg_km"), F.max(km).alias("max_km"))
 
 
-def product_pairs(items: DataFrame, heavy_order_size: int = 64) -> DataFrame:
+def product_pairs(items: DataFrame, block: int = 64) -> DataFrame:
     """Unordered product pairs held together by at least two orders, with the
     number of such orders; ``items`` has order_id and product_id.
 
     Products in fewer than two orders cannot be in such a pair and are pruned
-    first. Pairs are enumerated inside *light* orders (at most
-    ``heavy_order_size`` products, so at most that many squared pairs per
-    order). A *heavy* order's pair counts only if another order also holds
-    it, so heavy orders are never expanded on their own: each is intersected
-    with the other orders sharing a product with it, and pairs come from
-    intersections of two or more products. The work stays bounded by light
-    orders' pairs plus pairs that are in the result."""
+    first. An order's products are dealt into shares of about ``block``, and
+    each share is paired with the order's products on its own, so that a large
+    order's pairs are made, and counted for the first time, in many tasks."""
     baskets = items.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
     frequent = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_o")).where("_o >= 2")
     kept = baskets.join(frequent.select("product_id"), "product_id", "left_semi")
-    sizes = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
-    light = kept.join(sizes.where(F.col("_n") <= heavy_order_size), "order_id", "left_semi")
-    heavy = kept.join(sizes.where(F.col("_n") > heavy_order_size), "order_id", "left_semi")
-
-    a, b = light.alias("a"), light.alias("b")
-    light_pairs = a.join(b, (F.col("a.order_id") == F.col("b.order_id"))
-                         & (F.col("a.product_id") < F.col("b.product_id"))).select(
-        F.col("a.product_id").alias("product_a"), F.col("b.product_id").alias("product_b"),
-        F.col("a.order_id").alias("order_id"))
-
-    h, o = heavy.alias("h"), kept.alias("o")
-    shared = h.join(o, (F.col("h.product_id") == F.col("o.product_id"))
-                    & (F.col("h.order_id") != F.col("o.order_id"))).select(
-        F.col("h.order_id").alias("_h"), F.col("o.order_id").alias("_o"),
-        F.col("h.product_id").alias("product_id"))
-    overlaps = shared.groupBy("_h", "_o").agg(F.count(F.lit(1)).alias("_k")).where("_k >= 2")
-    shared = shared.join(overlaps.select("_h", "_o"), ["_h", "_o"], "left_semi")
-    x, y = shared.alias("x"), shared.alias("y")
-    heavy_pairs = x.join(y, (F.col("x._h") == F.col("y._h")) & (F.col("x._o") == F.col("y._o"))
-                         & (F.col("x.product_id") < F.col("y.product_id"))).select(
-        F.col("x.product_id").alias("product_a"), F.col("y.product_id").alias("product_b"),
-        F.col("x._h").alias("order_id")).distinct()
-
-    return light_pairs.unionByName(heavy_pairs).groupBy("product_a", "product_b") \
-        .agg(F.count(F.lit(1)).alias("orders")).where("orders >= 2")
+    sizes = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2")
+    shared = kept.join(sizes, "order_id").withColumn("_shares", F.ceil(F.col("_n") / block).cast("int"))
+    left = shared.select("order_id", F.col("product_id").alias("product_a"),
+                         F.pmod(F.xxhash64("product_id"), F.col("_shares")).cast("int").alias("_share"))
+    right = shared.select("order_id", F.col("product_id").alias("product_b"),
+                          F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)).alias("_share"))
+    return left.join(right, ["order_id", "_share"]).where("product_a < product_b") \
+        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")).where("orders >= 2")
 
 
 def basket_pairs(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Product pairs: the light/heavy split equals brute-force pair counting."""
+"""Product pairs: sharing out large orders equals brute-force pair counting."""
 
 import itertools
 import random
@@ -25,5 +25,5 @@ def test_pairs_match_brute_force_with_heavy_orders(spark):
     rows += rows[:20]
     df = spark.createDataFrame(rows, "order_id string, product_id string")
     for size in (3, 64):
-        got = {tuple(r) for r in product_pairs(df, heavy_order_size=size).collect()}
+        got = {tuple(r) for r in product_pairs(df, block=size).collect()}
         assert got == brute(rows)
