@@ -35,6 +35,7 @@ SIMILAR = 0.8
 BANDS, BAND_SIZE = 25, 5  # at a similarity of 0.8, one pair in 20,000 shares no band
 COORDINATES = BANDS * BAND_SIZE
 BLOCK = 128
+TEXTS_PER_BATCH = 1000
 _ODD = np.random.default_rng(3).integers(1, 1 << 63, 16, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -160,6 +161,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     spark = docs.sparkSession
     at = run_folder(spark, "near-duplicates")
+    # A batch of texts or shingle sets waits in memory on both sides of each Python worker.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
     names = ["id", "set_a", "set_b", "bands", "shingles"]
     docs.select(F.col(key).cast("bigint"), text).mapInArrow(
         lambda batches: _sketch(batches, names),
