@@ -77,17 +77,22 @@ def is_misfit(text: Column, kind: str) -> Column:
     return cleaned(text).isNotNull() & typed_value(text, kind).isNull()
 
 
-def rescued_data(columns: list[tuple[str, str]]) -> Column:
+def rescued_data(columns: list[tuple[str, str]], surplus: Column | None = None) -> Column:
     """A compact JSON object of each misfit column's original text, in column
-    order, or NULL when no column of the row is a misfit."""
+    order, then the entries of the ``surplus`` map; NULL when there are none."""
     typed = [(c, k) for c, k in columns if k != STRING]
-    if not typed:
+    parts = []
+    if typed:
+        entries = []
+        for name, kind in typed:
+            entries += [F.lit(name), F.when(is_misfit(F.col(name), kind), F.col(name))]
+        parts.append(F.map_filter(F.create_map(*entries), lambda _k, v: v.isNotNull()))
+    if surplus is not None:
+        parts.append(surplus)
+    if not parts:
         return F.lit(None).cast("string")
-    entries = []
-    for name, kind in typed:
-        entries += [F.lit(name), F.when(is_misfit(F.col(name), kind), F.col(name))]
-    misfits = F.map_filter(F.create_map(*entries), lambda _k, v: v.isNotNull())
-    return F.when(F.size(misfits) > 0, F.to_json(misfits))
+    rescued = F.map_concat(*parts) if len(parts) > 1 else parts[0]
+    return F.when(F.size(rescued) > 0, F.to_json(rescued))
 
 
 def typed_columns(feed: Feed, full: bool = False) -> list[Column]:
@@ -110,18 +115,19 @@ def typed_feed_with_file(feed_df: DataFrame, feed: Feed, full: bool = False) ->
     return feed_df.select(*typed_columns(feed, full), F.col(SOURCE_FILE), F.col(LANDED_AT))
 
 
-def bronze_columns(feed: Feed) -> list[Column]:
-    """Bronze row: typed business columns, misfit text, source file and time."""
+def bronze_columns(feed: Feed, surplus: Column | None = None) -> list[Column]:
+    """Bronze row: typed business columns, misfit and surplus text, source file and time."""
     kinds = [(c, feed.bronze_kind(c)) for c in feed.names]
     return [
         *typed_columns(feed),
-        rescued_data(kinds).alias("_rescued_data"),
+        rescued_data(kinds, surplus).alias("_rescued_data"),
         F.col(SOURCE_FILE).alias("_source_file"),
         F.col(LANDED_AT).alias("ingest_time"),
     ]
 
 
-def to_bronze(feed_df: DataFrame, feed: Feed) -> DataFrame:
+def to_bronze(feed_df: DataFrame, feed: Feed, surplus: Column | None = None) -> DataFrame:
     """Turn landed records (text columns plus src_file and landed_at) into
-    bronze rows. Works on batch and streaming frames alike."""
-    return feed_df.select(*bronze_columns(feed))
+    bronze rows. ``surplus`` maps names to the text of fields beyond the
+    feed's columns. Works on batch and streaming frames alike."""
+    return feed_df.select(*bronze_columns(feed, surplus))

@@ -25,8 +25,20 @@ def load_bronze(spark: SparkSession, landing_root: str, feed: Feed, table_path:
     """Drain the feed's landing folder into the bronze table at ``table_path``;
     return the number of records taken in."""
     records = landing.stream_landing(spark, landing_root, feed, max_files_per_trigger)
+    return _append(to_bronze(records, feed), table_path, checkpoint)
+
+
+def load_unquoted(spark: SparkSession, landing_root: str, feed: Feed, table_path: str,
+                  checkpoint: str, max_files_per_trigger: int | None = None) -> int:
+    """As :func:`load_bronze`, for files of an exporter that quotes nothing: fields
+    that a record has beyond the header are kept in ``_rescued_data``."""
+    records = landing.stream_unquoted(spark, landing_root, feed, max_files_per_trigger)
+    return _append(to_bronze(records, feed, F.col(landing.SURPLUS)), table_path, checkpoint)
+
+
+def _append(rows: DataFrame, table_path: str, checkpoint: str) -> int:
     query = (
-        to_bronze(records, feed).writeStream
+        rows.writeStream
         .format("parquet")
         .option("path", table_path)
         .option("checkpointLocation", checkpoint)

@@ -29,10 +29,11 @@ def read_contact_pages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PAGE).option("multiLine", "true").json(path)
 
 
-def flatten_contacts(pages: DataFrame) -> DataFrame:
+def flatten_contacts(pages: DataFrame, *page_columns: str) -> DataFrame:
     """One row per element of ``results`` over all pages; empty or NULL
-    ``results`` give no rows; values are copied as they are."""
-    contact = pages.select(F.explode("results").alias("c"))
+    ``results`` give no rows; values are copied as they are. ``page_columns``
+    of the page follow the contact's."""
+    contact = pages.select(F.explode("results").alias("c"), *page_columns)
     return contact.select(
         F.col("c.id").alias("contact_id"),
         F.col("c.archived").alias("archived"),
@@ -45,6 +46,7 @@ def flatten_contacts(pages: DataFrame) -> DataFrame:
         F.col("c.properties.createdate").alias("property_createdate"),
         F.col("c.properties.lastmodifieddate").alias("property_lastmodifieddate"),
         F.col("c.properties.hs_object_id").alias("hs_object_id"),
+        *page_columns,
     )
 
 

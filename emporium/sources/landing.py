@@ -40,6 +40,34 @@ def _reader(reader, feed: Feed, columns: list[str] | None = None):
     )
 
 
+SURPLUS = "_surplus"
+# A character that text files don't hold, so that a reader keeps each line whole.
+NO_SEPARATOR = "\u0001"
+
+
+def stream_unquoted(spark: SparkSession, landing_root: str, feed: Feed,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of records from headered files whose values are never quoted.
+
+    A comma inside a value splits it there and moves the later fields right, so a
+    record may have more fields than the header. Fields bind by position, an empty
+    one is NULL, and those beyond the header go to the ``_surplus`` map as ``_c7``,
+    ``_c8`` and so on, empty ones as ``""``."""
+    reader = (spark.readStream.schema(text_schema(["_line"])).option("header", "true")
+              .option("sep", NO_SEPARATOR).option("quote", "").option("maxFileAge", ANY_AGE))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    lines = reader.csv(f"{landing_root.rstrip('/')}/{feed.folder}")
+    width = len(feed.names)
+    fields = F.split("_line", ",", -1)
+    value = lambda i: F.nullif(F.get(fields, F.lit(i)), F.lit(""))
+    beyond = F.slice(fields, width + 1, F.greatest(F.size(fields) - width, F.lit(0)))
+    surplus = F.map_from_entries(F.transform(beyond, lambda text, i: F.struct(
+        F.concat(F.lit("_c"), (i + width).cast("string")), text)))
+    named = lines.select(*[value(i).alias(c) for i, c in enumerate(feed.names)], surplus.alias(SURPLUS), "_metadata")
+    return with_landing_columns(named, feed, [*feed.names, SURPLUS])
+
+
 def with_landing_columns(records: DataFrame, feed: Feed,
                          columns: list[str] | None = None) -> DataFrame:
     """Add ``src_file`` (folder/file name, relative to the landing root) and

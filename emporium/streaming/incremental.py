@@ -1,5 +1,4 @@
-"""Incremental forms of the order streams and of the customer/geolocation
-join, run as Structured Streaming ``foreachBatch`` processors over
+"""Incremental forms of the order streams, run as Structured Streaming ``foreachBatch`` processors over
 landing-folder file streams.
 
 A micro-batch may hold several landings; inside it, each landing is still
@@ -150,102 +149,3 @@ class WatermarkDeduplicator(_LandingSteps):
 
     def result(self) -> DataFrame:
         return self.spark.read.parquet(self.emitted_path).select(*self.columns)
-
-
-class LandingWindowJoin:
-    """Attaches geolocation keys to streamed customer rows when a point of the
-    same zip lands within ``window_days`` of the customer row.
-
-    Both feeds stream in landing order. Each run first takes in new
-    geolocation landings (only distinct (zip, landing time) pairs are kept),
-    then new customer rows. A customer row is emitted with its key as soon as
-    a match has landed; without a match it waits, and is emitted with a NULL
-    key once geolocation landings have passed its window, because no later
-    point can match it. Waiting rows are the join's whole state, so it is
-    bounded by the window. :meth:`finish` emits what still waits when the
-    streams end."""
-
-    def __init__(self, spark: SparkSession, root: str, window_days: int = 365):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.window = window_days * 86400
-        self.geo_path = f"{self.root}/geo_landings"
-        self.waiting_path = f"{self.root}/state/waiting"
-        self.steps_path = f"{self.root}/state/steps"
-        self.out_path = f"{self.root}/out"
-
-    def _geo_batch(self, batch: DataFrame, batch_id: int) -> None:
-        pairs = batch.where(F.col("geolocation_zip_code_prefix").isNotNull()).select(
-            F.col("geolocation_zip_code_prefix").alias("_zip"),
-            F.col("ingest_time").alias("_geo_time")).distinct()
-        _write_partition(pairs, batch_id, self.geo_path)
-
-    def _step(self, batch_id: int, emptied: bool) -> None:
-        """Record a batch. Waiting rows alone can't tell the last batch, as it may leave none."""
-        _write_partition(self.spark.createDataFrame([(emptied,)], "emptied boolean"), batch_id, self.steps_path)
-
-    def _waiting(self, below: int | None = None) -> tuple[int, DataFrame | None]:
-        """The last batch (before ``below``) and the rows it left waiting."""
-        steps = read_if_written(self.spark, self.steps_path)
-        if steps is not None and below is not None:
-            steps = steps.where(F.col(BATCH) < below)
-        last = None if steps is None else steps.orderBy(F.desc(BATCH)).select(BATCH, "emptied").first()
-        if last is None:
-            return -1, None
-        table = None if last["emptied"] else read_if_written(self.spark, self.waiting_path)
-        return last[BATCH], None if table is None else table.where(F.col(BATCH) == last[BATCH]).drop(BATCH)
-
-    def _customer_batch(self, columns: list[str]):
-        from emporium.functions.keys import zip_key
-
-        def process(batch: DataFrame, batch_id: int) -> None:
-            rows = batch.where(F.col("customer_unique_id").isNotNull()).select(*columns)
-            _, waiting = self._waiting(below=batch_id)
-            if waiting is not None:
-                rows = rows.unionByName(waiting)
-            geo = read_if_written(self.spark, self.geo_path)
-            if geo is None:
-                geo = self.spark.createDataFrame([], "_zip string, _geo_time timestamp")
-            horizon = geo.agg(F.max("_geo_time")).first()[0]
-            zip_col = "customer_zip_code_prefix"
-            keys = rows.select(F.col(zip_col).alias("_k_zip"),
-                               F.col("ingest_time").alias("_k_time")).distinct()
-            near = F.abs(F.unix_seconds("_k_time") - F.unix_seconds("_geo_time")) <= self.window
-            hits = keys.join(geo, (F.col("_k_zip") == F.col("_zip")) & near, "left_semi") \
-                .withColumn("_hit", F.lit(True))
-            marked = rows.join(hits, (rows[zip_col] == hits["_k_zip"])
-                               & (rows["ingest_time"] == hits["_k_time"]), "left") \
-                .select(*columns, F.coalesce("_hit", F.lit(False)).alias("_hit")).persist()
-            closed = F.lit(False) if horizon is None else (
-                F.unix_seconds("ingest_time") + self.window < F.unix_seconds(F.lit(horizon)))
-            done = marked.where(F.col("_hit") | closed)
-            _write_partition(done.select(
-                *columns, F.when(F.col("_hit"), zip_key(F.col(zip_col))).alias("geolocation_sk")),
-                batch_id, self.out_path)
-            _write_partition(marked.where(~(F.col("_hit") | closed)).select(*columns),
-                             batch_id, self.waiting_path)
-            self._step(batch_id, emptied=False)
-            marked.unpersist()
-        return process
-
-    def run(self, customers: DataFrame, geolocations: DataFrame, checkpoint: str) -> None:
-        """One run: drain new geolocation landings, then new customer rows."""
-        (geolocations.writeStream.foreachBatch(self._geo_batch)
-         .option("checkpointLocation", f"{checkpoint}/geo").trigger(availableNow=True)
-         .start().awaitTermination())
-        columns = [c for c in customers.columns if c not in ("src_file", "landed_at")]
-        (customers.writeStream.foreachBatch(self._customer_batch(columns))
-         .option("checkpointLocation", f"{checkpoint}/customers").trigger(availableNow=True)
-         .start().awaitTermination())
-
-    def finish(self) -> None:
-        """The streams have ended: emit every waiting row unmatched."""
-        last, waiting = self._waiting()
-        if waiting is None:
-            return
-        flushed = waiting.withColumn("geolocation_sk", F.lit(None).cast("bigint"))
-        _write_partition(flushed, -1 - last, self.out_path)  # a number that no batch has
-        self._step(last, emptied=True)
-
-    def result(self) -> DataFrame:
-        return self.spark.read.parquet(self.out_path).drop(BATCH)
