@@ -182,7 +182,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     members.join(leaders, "bucket").write.parquet(f"{at}/buckets")
     buckets = spark.read.parquet(f"{at}/buckets")
 
-    sets = sketches.select("id", "shingles")
+    # Most texts share no bucket. Their shingle sets, the bulk of the sketches, are left behind here.
+    sketches.select("id", "shingles").join(buckets.select("id").distinct(), "id", "left_semi").write.parquet(f"{at}/sets")
+    sets = spark.read.parquet(f"{at}/sets")
     pairs = buckets.where((F.col("id") != F.col("leader")) & (
         F.least("n", "m") >= SIMILAR * F.greatest("n", "m"))).select("id", "leader").distinct()
     common = F.size(F.array_intersect("shingles", "others"))
