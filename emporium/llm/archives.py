@@ -30,6 +30,7 @@ GZIP, VERSION = b"\x1f\x8b\x08", b"WARC/1."
 #: A gzip member ends with its length in four bytes, low byte first: the last is zero below 16 MiB.
 MEMBER_BYTES = (1 << 24) - 1
 BATCH_BYTES = 8 << 20
+STEP_BYTES = 1 << 14
 
 FOUND = pa.schema([
     ("path", pa.string()), ("offset", pa.int64()), ("length", pa.int64()), ("problem", pa.string()),
@@ -99,37 +100,43 @@ def write_archives(pages: DataFrame, path: str) -> None:
         "lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
-def _parsed(data: bytes) -> tuple[dict[str, str], bytes, int] | None:
-    """Headers, body and length of the record at the start of ``data``; None if it isn't whole."""
-    end = data.find(b"\r\n\r\n")
-    if not data.startswith(VERSION) or end < 0:
+def _parsed(data: bytes, at: int = 0) -> tuple[dict[str, str], bytes, int] | None:
+    """Headers, body and length of the record at ``at``; None if it isn't whole."""
+    end = data.find(b"\r\n\r\n", at) if data.startswith(VERSION, at) else -1
+    if end < 0:
         return None
-    lines = data[:end].decode("utf-8", "replace").split("\r\n")[1:]
+    lines = data[at:end].decode("utf-8", "replace").split("\r\n")[1:]
     headers = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
     if not headers.get("content-length", "").isdigit():
         return None
     stop = end + 4 + int(headers["content-length"])
-    return (headers, data[end + 4:stop], stop + 4) if data[stop:stop + 4] == b"\r\n\r\n" else None
+    return (headers, data[end + 4:stop], stop + 4 - at) if data[stop:stop + 4] == b"\r\n\r\n" else None
 
 
-def _member(data: memoryview) -> tuple[bytes, int] | None:
-    """Content and length of the gzip member at the start of ``data``; None if it is damaged."""
-    unpacker = zlib.decompressobj(31)
+def _member(data: bytes, at: int) -> tuple[bytes, int] | None:
+    """Content and length of the gzip member at ``at``; None if it is damaged.
+
+    The file is fed in steps, so that no member costs a copy of all that follows it.
+    """
+    unpacker, content, fed = zlib.decompressobj(31), [], at
     try:
-        content = unpacker.decompress(data)
+        while not unpacker.eof and fed < len(data):
+            step = data[fed:fed + STEP_BYTES]
+            content.append(unpacker.decompress(step))
+            fed += len(step)
     except zlib.error:
         return None
-    return (content, len(data) - len(unpacker.unused_data)) if unpacker.eof else None
+    return (b"".join(content), fed - len(unpacker.unused_data) - at) if unpacker.eof else None
 
 
-def _record_at(data: memoryview, at: int) -> tuple[dict[str, str], bytes, int] | None:
+def _record_at(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | None:
     """The valid record at ``at`` and its length in the file: plain, or in one or more gzip members."""
-    if data[at:at + len(VERSION)] == VERSION:
-        found = _parsed(bytes(data[at:]))
+    if data.startswith(VERSION, at):
+        found = _parsed(data, at)
         stored = found and found[2]
-    elif data[at:at + len(GZIP)] == GZIP:
+    elif data.startswith(GZIP, at):
         content, stored, found = b"", 0, None
-        while found is None and (more := _member(data[at + stored:])):
+        while found is None and (more := _member(data, at + stored)):
             content, stored = content + more[0], stored + more[1]
             found = _parsed(content)
             if found is None and len(more[0]) < MEMBER_BYTES:
@@ -147,9 +154,9 @@ def _record_at(data: memoryview, at: int) -> tuple[dict[str, str], bytes, int] |
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes]]:
     """(offset, length, headers, body) of each record and gap in ``data``, in order; a gap has no headers."""
-    view, at, gap = memoryview(data), 0, None
+    at, gap = 0, None
     while at < len(data):
-        found = _record_at(view, at)
+        found = _record_at(data, at)
         if found:
             if gap is not None:
                 yield gap, at - gap, None, b""
