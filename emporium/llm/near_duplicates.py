@@ -10,10 +10,10 @@ darts, not of shingles times coordinates.
 
 Signatures are cut into bands, and texts that share a band are compared by
 their whole shingle sets. Equal sets are merged first. In a bucket every text is
-compared with one leader, different buckets choosing different leaders; only
-where that leaves a bucket's texts in several groups are the others compared
-too, in blocks. So no bucket is ever expanded into all of its pairs, and no link
-in it is lost.
+compared with one leader, different buckets choosing different leaders. Where
+that leaves a bucket's texts in several groups, those outside the largest group
+are compared with the whole bucket, in blocks. So a large family of copies is
+not expanded into all of its pairs, and no link in a bucket is lost.
 """
 
 from __future__ import annotations
@@ -195,17 +195,26 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     roots = components(links)
 
     # Buckets whose texts are still in several groups. Those with the same texts count once.
-    grouped = buckets.where("held > 2").join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "root", F.coalesce("root", "id"))
-    undecided = grouped.groupBy("bucket").agg(
-        F.min("root").alias("low"), F.max("root").alias("high"), F.expr("bit_xor(xxhash64(id))").alias("texts"),
-        F.first("held").alias("held")).where("low < high").groupBy("texts", "held").agg(F.min("bucket").alias("bucket"))
-    shards = F.ceil(F.col("held") / BLOCK).cast("int")
-    shard = F.pmod(F.xxhash64("id"), F.col("shards")).cast("int")
-    spread = grouped.select("bucket", "id").join(undecided.select("bucket", shards.alias("shards")), "bucket").withColumn(
-        "shard", shard).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    blocks = spread.select("bucket", F.least("shard", "other").alias("low"), F.greatest("shard", "other").alias("high"), "id")
-    blocks.join(sets, "id").groupBy("bucket", "low", "high").applyInPandas(
+    # Only texts outside a bucket's largest group (strays) need comparing, each with the whole bucket.
+    grouped = buckets.where("held > 2").join(roots.withColumnRenamed("node", "id"), "id", "left").select(
+        "bucket", "id", F.coalesce("root", "id").alias("root"))
+    undecided = grouped.groupBy("bucket", "root").agg(
+        F.count("id").alias("n"), F.expr("bit_xor(xxhash64(id))").alias("texts")).groupBy("bucket").agg(
+        F.sum("n").alias("held"), F.max(F.struct("n", "root")).alias("largest"), F.expr("bit_xor(texts)").alias("texts")
+    ).where("held > largest.n").groupBy("texts", "held", "largest").agg(F.min("bucket").alias("bucket"))
+    in_shards = lambda n: F.ceil(n / BLOCK).cast("int")
+    every = lambda n: F.sequence(F.lit(0), n - 1)
+    dealt = grouped.join(undecided.select(
+        "bucket", F.col("largest.root").alias("main"), in_shards(F.col("held")).alias("shards"),
+        in_shards(F.col("held") - F.col("largest.n")).alias("stray_shards")), "bucket").withColumns({
+            "shard": F.pmod(F.xxhash64("id"), "shards").cast("int"),
+            "stray": F.when(F.col("root") != F.col("main"), F.pmod(F.xxhash64("id"), "stray_shards").cast("int"))})
+    cell = lambda stray, shard: F.struct(stray.alias("stray"), shard.alias("shard"))
+    as_member = F.transform(every(F.col("stray_shards")), lambda i: cell(i, F.col("shard")))
+    as_stray = F.transform(every(F.col("shards")), lambda i: cell(F.col("stray"), i))
+    blocks = dealt.select("bucket", "id", F.explode(F.when(F.col("stray").isNull(), as_member).otherwise(
+        F.array_union(as_member, as_stray))).alias("cell")).select("bucket", "cell.*", "id")
+    blocks.join(sets, "id").groupBy("bucket", "stray", "shard").applyInPandas(
         _groups_in_block, "a long, b long").write.parquet(f"{at}/more-links")
     more = spark.read.parquet(f"{at}/more-links")
     if not more.isEmpty():
