@@ -15,8 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.feeds import CSV_FEEDS, LANDED_AT, SOURCE_FILE, SQL_TYPES, Feed
-from emporium.functions.typed import rescued_data, to_bronze, typed_value
+from emporium.feeds import CSV_FEEDS, LANDED_AT, SOURCE_FILE, Feed
+from emporium.functions.typed import bronze_columns, to_bronze
 from emporium.sources import landing
 
 
@@ -118,32 +118,32 @@ META = ["_rescued_data", "_source_file", "ingest_time"]
 
 
 def to_bronze_evolving(records: DataFrame, feed: Feed) -> DataFrame:
-    """Bronze rows of a delivery whose header may add columns: known columns
-    take their typed reading (a missing one is NULL), added columns stay text
-    after them."""
-    present = [c for c in records.columns if c not in (SOURCE_FILE, LANDED_AT)]
-    extra = [c for c in present if c not in feed.names]
-    known = [(c, feed.bronze_kind(c)) for c in feed.names]
-    cols = [typed_value(F.col(c), k).alias(c) if c in present
-            else F.lit(None).cast(SQL_TYPES[k]).alias(c) for c, k in known]
-    cols += [F.col(c) for c in extra]
-    present_kinds = [(c, k) for c, k in known if c in present]
-    return records.select(*cols, rescued_data(present_kinds).alias("_rescued_data"),
-                          F.col(SOURCE_FILE).alias("_source_file"),
-                          F.col(LANDED_AT).alias("ingest_time"))
-
-
-def load_delivery_evolving(spark: SparkSession, delivery_root: str, feed: Feed,
-                           table_path: str) -> None:
-    """Append one delivery to a bronze table whose schema widens as headers
-    gain columns. Parquet files keep their own schemas; reading with schema
-    merging shows older rows' missing columns as NULL."""
-    records = landing.read_delivery(spark, delivery_root, feed)
-    to_bronze_evolving(records, feed).write.mode("append").parquet(table_path)
+    """Bronze rows with the columns that headers added, as text, after the feed's own."""
+    known = [*feed.names, SOURCE_FILE, LANDED_AT]
+    own = bronze_columns(feed)
+    width = len(feed.names)
+    return records.select(*own[:width], *[F.col(f"`{c}`") for c in records.columns if c not in known], *own[width:])
+
+
+def load_evolving(spark: SparkSession, landing_root: str, feed: Feed, table_path: str,
+                  checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+    """As :func:`load_bronze`, for a feed whose files add, drop or reorder columns.
+
+    Columns bind by each file's own header. Each micro-batch is one partition of
+    the table, replaced if the batch is replayed, and keeps its own schema;
+    :func:`read_evolving` shows columns that older rows lack as NULL."""
+    records = landing.stream_any_header(spark, landing_root, feed, max_files_per_trigger)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = to_bronze_evolving(landing.bind_by_header(batch, feed), feed)
+        rows.write.mode("overwrite").parquet(f"{table_path}/_batch={batch_id}")
+
+    (records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 def read_evolving(spark: SparkSession, table_path: str, feed: Feed) -> DataFrame:
     """The widened bronze table: feed columns, added columns, then metadata."""
     table = spark.read.option("mergeSchema", "true").parquet(table_path)
-    extra = [c for c in table.columns if c not in feed.names and c not in META]
-    return table.select(*feed.names, *extra, *META)
+    extra = [c for c in table.columns if c not in feed.names and c not in [*META, "_batch"]]
+    return table.select(*feed.names, *[f"`{c}`" for c in extra], *META)

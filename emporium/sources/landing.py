@@ -26,6 +26,43 @@ def text_schema(columns: list[str]) -> StructType:
     return StructType([StructField(c, StringType()) for c in columns])
 
 
+# The widest header that a feed with changing headers may have; a wider one is an error.
+MOST_COLUMNS = 100
+
+
+def stream_any_header(spark: SparkSession, landing_root: str, feed: Feed,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of records from files whose headers may differ from the feed's and
+    from each other. ``_fields`` holds a record's fields in file order; each
+    file's header comes as a record too, for :func:`bind_by_header`."""
+    places = [f"_c{i}" for i in range(MOST_COLUMNS + 1)]
+    reader = _reader(spark.readStream, feed, places).option("header", "false").option("maxFileAge", ANY_AGE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    records = reader.csv(f"{landing_root.rstrip('/')}/{feed.folder}")
+    return with_landing_columns(records.select(F.array(*places).alias("_fields"), "_metadata"), feed, ["_fields"])
+
+
+def bind_by_header(records: DataFrame, feed: Feed) -> DataFrame:
+    """Whole files of :func:`stream_any_header` as columns named by each file's own header.
+
+    The feed's columns come first, then added ones by name. A column that a
+    file lacks is NULL in its records. A file without a header, or with one of
+    more than MOST_COLUMNS columns, stops the load."""
+    names = F.array(*[F.lit(c) for c in feed.names])
+    is_header = 2 * F.size(F.array_intersect("_fields", names)) > len(feed.names)
+    headers = records.where(is_header).groupBy(SOURCE_FILE).agg(F.first("_fields").alias("_header"))
+    # One row per different column name.
+    found = {r[0] for r in headers.select(F.explode("_header")).distinct().collect()} - {None}
+    added = sorted(found - set(feed.names))
+    stop = lambda why: F.raise_error(F.concat(F.lit(why), F.col(SOURCE_FILE))).cast("array<string>")
+    header = F.when(F.col("_header").isNull(), stop("No header in ")).when(
+        F.get("_header", F.lit(MOST_COLUMNS)).isNotNull(), stop("Too many columns in ")).otherwise(F.col("_header"))
+    rows = records.where(~is_header).join(headers, SOURCE_FILE, "left").withColumn("_header", header)
+    value = lambda name: F.get("_fields", F.array_position("_header", name).cast("int") - 1).alias(name)
+    return rows.select(*[value(c) for c in [*feed.names, *added]], SOURCE_FILE, LANDED_AT)
+
+
 def _reader(reader, feed: Feed, columns: list[str] | None = None):
     return (
         reader.schema(text_schema(columns or feed.names))
@@ -86,22 +123,6 @@ def read_landing(spark: SparkSession, landing_root: str, feed: Feed) -> DataFram
     return with_landing_columns(_reader(spark.read, feed).csv(path), feed)
 
 
-def delivery_header(spark: SparkSession, folder: str) -> list[str]:
-    """Column names of a delivery's header (the first line of its first file)."""
-    return spark.read.option("header", "true").csv(folder).columns
-
-
-def read_delivery(spark: SparkSession, landing_root: str, feed: Feed) -> DataFrame:
-    """Batch read of one delivery whose files share a header that may differ
-    from the feed's usual one (added or reordered columns). Columns bind by
-    the delivery's own header names; every file's header is checked against
-    it."""
-    path = f"{landing_root.rstrip('/')}/{feed.folder}"
-    header = delivery_header(spark, path)
-    records = _reader(spark.read, feed, header).csv(path)
-    return with_landing_columns(records, feed, header)
-
-
 def stream_landing(spark: SparkSession, landing_root: str, feed: Feed,
                    max_files_per_trigger: int | None = None,
                    columns: list[str] | None = None) -> DataFrame:

@@ -72,3 +72,23 @@ def test_quarantine_writes_both_tables_and_replaces_them(spark, data_root, tmp_p
     for name in ("order_feed", "review_feed", "geo_feed"):
         kept = spark.read.parquet(f"{tmp_path}/silver/{name}").count()
         assert kept + quarantined.get(name, 0) == spark.read.parquet(f"{base}/{name}.parquet").count()
+
+
+def test_changing_headers_bind_by_name_in_one_load(spark, tmp_path):
+    folder = tmp_path / "landing" / feeds.SELLERS.folder
+    folder.mkdir(parents=True)
+    table = str(tmp_path / "bronze")
+    load = lambda: bronze.load_evolving(spark, str(tmp_path / "landing"), feeds.SELLERS, table, str(tmp_path / "checkpoint"))
+    # Made-up sellers. The second run meets an added column, another order and a missing column at once.
+    (folder / "a.csv").write_text("seller_id,seller_zip_code_prefix,seller_city,seller_state\na,01001,sao paulo,SP\n")
+    load()
+    (folder / "b.csv").write_text('seller_state,seller.rating,seller_city,seller_zip_code_prefix,seller_id\nRJ,5,"rio, centro",20000,b\n')
+    (folder / "c.csv").write_text("seller_id,seller_city,seller_state\nc,,MG\n")
+    load()
+    load()
+    got = {r[0]: tuple(r)[1:5] for r in bronze.read_evolving(spark, table, feeds.SELLERS).collect()}
+    assert got == {"a": ("01001", "sao paulo", "SP", None), "b": ("20000", "rio, centro", "RJ", "5"),
+                   "c": (None, None, "MG", None)}
+    (folder / "d.csv").write_text("d,30000,santos,SP\n")  # no header
+    with pytest.raises(Exception, match="No header in"):
+        load()
