@@ -146,9 +146,13 @@ BY_NAME = {f.name: f for f in CSV_FEEDS}
 CONTACT_PAGES = "contact_pages"
 
 
+def table_path(base_dir: str, name: str) -> str:
+    return f"{base_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one landed table (a Parquet dataset named ``name``) from ``base_dir``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(base_dir, name))
 
 
 def read_feed(spark: SparkSession, base_dir: str, feed: Feed) -> DataFrame:

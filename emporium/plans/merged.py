@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.feeds import (
-    CATEGORY_NAMES, CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS,
+    CATEGORY_NAMES, CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, SELLERS,
 )
 from emporium.operators.rows import pick_row
 from emporium.operators.sequence import positions
@@ -76,27 +76,6 @@ def _write(spark: SparkSession, job: str, df: DataFrame) -> DataFrame:
     return overwrite(df, f"{job_folder(spark, job)}/{job}")
 
 
-def merged_dim_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Order dimension merged per landing on order_id; customer_id is never updated."""
-    job_folder(spark, "merged_dim_orders")
-    cols = ORDERS.names
-    updates = ["order_status", "order_purchase_timestamp", "order_approved_at",
-               "order_delivered_carrier_date", "order_delivered_customer_date",
-               "order_estimated_delivery_date"]
-    state = merged_upsert_state(_typed(spark, base_dir, ORDERS, "order_id"), ["order_id"],
-                                cols, updates, "order_sk")
-    return _write(spark, "merged_dim_orders", state)
-
-
-def merged_dim_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Review dimension merged per landing on review_id; all source columns update."""
-    job_folder(spark, "merged_dim_reviews")
-    cols = REVIEWS.names
-    state = merged_upsert_state(_typed(spark, base_dir, REVIEWS, "review_id"), ["review_id"],
-                                cols, [c for c in cols if c != "review_id"], "review_sk")
-    return _write(spark, "merged_dim_reviews", state)
-
-
 def category_translation(spark: SparkSession, base_dir: str) -> DataFrame:
     """English name per trimmed, lower-cased category key (the least if several)."""
     names = landed_typed(spark, base_dir, CATEGORY_NAMES)
@@ -104,18 +83,6 @@ def category_translation(spark: SparkSession, base_dir: str) -> DataFrame:
         F.min(F.trim("product_category_name_english")).alias("product_category_name_english"))
 
 
-def merged_dim_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Product dimension merged per landing on product_id, with the English category."""
-    job_folder(spark, "merged_dim_products")
-    cols = PRODUCTS.names
-    state = merged_upsert_state(_typed(spark, base_dir, PRODUCTS, "product_id"), ["product_id"],
-                                cols, [c for c in cols if c != "product_id"], "product_sk")
-    names = category_translation(spark, base_dir)
-    out = state.join(names, normalized_key(state["product_category_name"]) == names["_k"], "left")
-    return _write(spark, "merged_dim_products",
-                  out.select("product_sk", *cols, "product_category_name_english"))
-
-
 def merged_dim_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payment dimension merged per landing on (order_id, payment_sequential).
 

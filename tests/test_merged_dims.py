@@ -2,7 +2,7 @@
 per landing time over the smallest landed tables."""
 
 from emporium import feeds
-from emporium.plans import merged
+from emporium.plans import merged, merged_dimensions
 from emporium.sources.landed import landed_typed
 
 
@@ -50,5 +50,5 @@ def test_reviews_replay(spark, data_root):
             table[k] = [sk, *src[k]]
         for k, r in src.items():
             table[k][1:] = list(r)
-    got = sorted(tuple(r) for r in merged.merged_dim_reviews(spark, base).collect())
+    got = sorted(tuple(r) for r in merged_dimensions.merged_dim_reviews(spark, base).collect())
     assert got == sorted(tuple(v) for v in table.values())

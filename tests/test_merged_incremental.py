@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from compare import normalized, spark_rows
 from emporium import feeds
+from emporium.plans import merged_dimensions
 from emporium.plans.merged import merged_upsert_state
 from emporium.plans.merged_incremental import MergedDimension
 from emporium.sources.landed import landed_typed
@@ -35,3 +36,22 @@ def test_three_deliveries_equal_closed_form(spark, data_root, scratch):
     want = merged_upsert_state(typed.where("order_id IS NOT NULL"), ["order_id"], feeds.ORDERS.names,
                                UPDATES, "order_sk")
     assert normalized(spark_rows(dim.current())) == normalized(spark_rows(want))
+
+
+def test_a_later_run_merges_only_new_files(spark, data_root, scratch):
+    feed = spark.read.parquet(f"{data_root}/odd/order_feed.parquet")
+    cut = feed.select(F.percentile_approx("landed_at", 0.5)).first()[0]
+    base, root, keys = f"{scratch}/landed", f"{scratch}/merged", []
+    assert merged_dimensions.merged_dim_orders(
+        spark, _with_feed(feed.limit(0), f"{scratch}/none"), f"{scratch}/empty").count() == 0
+    for part in (feed.where(F.col("landed_at") <= F.lit(cut)), feed.where(F.col("landed_at") > F.lit(cut))):
+        table = merged_dimensions.merged_dim_orders(spark, _with_feed(part, base), root)
+        keys.append({r.order_id: r.order_sk for r in table.collect()})
+    assert keys[0].items() < keys[1].items()
+    whole = merged_dimensions.merged_dim_orders(spark, f"{data_root}/odd")
+    assert normalized(spark_rows(table)) == normalized(spark_rows(whole))
+
+
+def _with_feed(rows, base):
+    rows.coalesce(1).write.mode("append").parquet(f"{base}/order_feed.parquet")
+    return base
