@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.llm.arrays import WORD
+from emporium.llm.row_keys import ROW, with_row_keys
 from emporium.session import configure, run_folder
 
 WEIGHTS = (3, 1, 2)
@@ -103,15 +104,24 @@ def schedule(spark: SparkSession, sources: DataFrame) -> DataFrame:
 
 
 def blocks(numbered: DataFrame) -> DataFrame:
-    """The parts of documents in each block: number, block, at (place in the block), doc_id, first (word) and words."""
-    shuffled = numbered.where("size > 0").withColumn("order", F.xxhash64("doc_id")).withColumn(
+    """The parts of documents in each block: number, block, at (place in it), _row, doc_id, first (word) and words.
+
+    The order follows from the ids alone. Only rows whose id is null or repeats
+    are placed by their row key too, which spreads them over the whole source.
+    """
+    some = numbered.where("size > 0")
+    repeated = some.where("doc_id is not null").groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+    alone = F.col("doc_id").isNotNull() & F.col("_copies").isNull()
+    shuffled = some.join(repeated, "doc_id", "left").withColumn(
+        "order", F.when(alone, F.xxhash64("doc_id")).otherwise(F.xxhash64("doc_id", ROW))).withColumn(
         "bucket", F.shiftrightunsigned("order", 52))
-    placed = _before(shuffled, "bucket", ["order", "doc_id"], "size", "start")
+    placed = _before(shuffled, "bucket", ["order", "doc_id", ROW], "size", "start")
     end = F.col("start") + F.col("size")
     cut = placed.withColumn("block", F.explode(F.sequence(
         F.floor(F.col("start") / BLOCK_WORDS), F.floor((end - 1) / BLOCK_WORDS))))
     begin = F.greatest(F.col("start"), F.col("block") * BLOCK_WORDS)
-    return cut.select("number", "block", (begin - F.col("block") * BLOCK_WORDS).alias("at"), "doc_id",
+    return cut.select("number", "block", (begin - F.col("block") * BLOCK_WORDS).alias("at"), ROW, "doc_id",
                       (begin - F.col("start")).alias("first"),
                       (F.least(end, (F.col("block") + 1) * BLOCK_WORDS) - begin).alias("words"))
 
@@ -119,21 +129,24 @@ def blocks(numbered: DataFrame) -> DataFrame:
 def mix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The mix of ``docs`` (doc_id, text, source), and the size and target of each document's source.
 
-    The mix has a row for each part of a document in a slot: slot, at, doc_id,
-    pass, first and words. Reading it by slot and at gives the training order.
-    A document without words takes no part; a null source is a source of its own.
+    The mix has a row for each part of a document in a slot: slot, at, _row,
+    doc_id, pass, first and words. Reading it by slot and at gives the training
+    order. A document without words takes no part; a null source is a source of
+    its own. Both results name a document by _row, as a doc_id may be null or
+    repeat: the column of that name in ``docs``, or else a new key.
     """
     spark = docs.sparkSession
     at = run_folder(spark, "mixture")
-    docs.select("doc_id", "source", n_words(F.col("text")).alias("size")).write.parquet(at)
+    row = F.col(ROW) if ROW in docs.columns else F.monotonically_increasing_id().alias(ROW)
+    docs.select(row, "doc_id", "source", n_words(F.col("text")).alias("size")).write.parquet(at)
     sizes = spark.read.parquet(at)
     targets(sizes).write.parquet(f"{at}-sources")
     sources = spark.read.parquet(f"{at}-sources")
     named = sources.withColumnRenamed("source", "_source")
     numbered = sizes.join(named, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    parts = schedule(spark, sources).join(blocks(numbered.select("number", "doc_id", "size")), ["number", "block"])
+    parts = schedule(spark, sources).join(blocks(numbered.select("number", ROW, "doc_id", "size")), ["number", "block"])
     taken = parts.withColumn("words", F.least(F.col("words"), F.col("take") - F.col("at"))).where("words > 0")
-    return taken.select("slot", "at", "doc_id", "pass", "first", "words"), numbered
+    return taken.select("slot", "at", ROW, "doc_id", "pass", "first", "words"), numbered
 
 
 def mixed_texts(docs: DataFrame) -> DataFrame:
@@ -141,12 +154,13 @@ def mixed_texts(docs: DataFrame) -> DataFrame:
 
     A source's last pass may end inside a document; every other row is whole.
     """
-    taken, numbered = mix(docs.select("doc_id", "text", "source"))
-    passes = taken.groupBy("doc_id", "pass").agg(F.min("first").alias("_first"), F.sum("words").alias("_words")).join(
-        numbered.select("doc_id", F.col("size").alias("_size")), "doc_id").drop("pass")
+    rows = with_row_keys(docs)
+    taken, numbered = mix(rows.select(ROW, "doc_id", "text", "source"))
+    passes = taken.groupBy(ROW, "pass").agg(F.min("first").alias("_first"), F.sum("words").alias("_words")).join(
+        numbered.select(ROW, F.col("size").alias("_size")), ROW).drop("pass")
     pieces = F.regexp_extract_all("text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0))
     part = F.array_join(F.slice(pieces, (F.col("_first") + 1).cast("int"), F.col("_words").cast("int")), "")
-    return docs.join(passes, "doc_id").withColumn(
+    return rows.join(passes, ROW).withColumn(
         "text", F.when(F.col("_words") < F.col("_size"), part).otherwise(F.col("text"))).select(*docs.columns)
 
 
@@ -155,5 +169,5 @@ def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text", "source")
     taken, numbered = mix(docs)
-    return numbered.join(taken.groupBy("doc_id").agg(F.sum("words").alias("taken")), "doc_id", "left").select(
+    return numbered.join(taken.groupBy(ROW).agg(F.sum("words").alias("taken")), ROW, "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("bigint")).alias("taken"), "source")

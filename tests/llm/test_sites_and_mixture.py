@@ -60,3 +60,19 @@ def test_mixed_texts_hold_the_words_taken(spark, odd_docs):
     taken, _ = mixture.mix(odd_docs)
     assert mixed.agg(F.sum(mixture.n_words(F.col("text")))).first() == taken.agg(F.sum("words")).first()
     assert mixture.mixed_texts(odd_docs.limit(0)).count() == 0
+
+
+def test_mixture_of_null_and_repeated_ids(spark, scratch):
+    # Made-up documents: one stands in the table 40 times, and a third of the others have no id.
+    rows = [(None if i % 3 == 0 else i, "word " * (5 + i % 40), "ab"[i % 2]) for i in range(300)]
+    rows += [(1, "again and " * 30, "b")] * 40
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    got = mixture.mixed_documents(spark, scratch).collect()
+    assert len(got) == len(rows) and all(r.taken <= 2 * r.size for r in got)
+    target = {r.source: r.target for r in got}
+    for source in target:
+        assert abs(sum(r.taken for r in got if r.source == source) - target[source]) <= 1
+    mixed = mixture.mixed_texts(docs).withColumn("n", mixture.n_words(F.col("text")))
+    assert mixed.groupBy().agg(F.sum("n")).first()[0] == sum(r.taken for r in got)
+    assert mixed.where("doc_id = 1 and text like 'again%'").count() <= 80 and mixed.where("doc_id is null").count() > 0
