@@ -1,7 +1,8 @@
 """From raw documents to training tokens, in five stages.
 
 Each stage takes (spark, docs, base_dir) and returns a DataFrame; ``run`` writes
-it as Parquet and reads it back as the next stage's documents.
+it as Parquet and reads it back as the next stage's documents. A doc_id may be
+null or repeat: stages tell rows apart by keys of their own.
 """
 
 from __future__ import annotations
@@ -10,20 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm import byte_pairs, mixture, near_duplicates, personal_data, quality_model
+from emporium.llm.row_keys import ROW, with_row_keys
 from emporium.session import configure, run_folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     labels = spark.read.parquet(f"{base_dir}/labels.parquet")
-    accepted = quality_model.score(docs, labels).where(F.col("score") >= quality_model.THRESHOLD)
-    return docs.join(accepted.select("doc_id"), "doc_id", "left_semi")
+    rows = with_row_keys(docs)
+    accepted = quality_model.score(rows, labels, row=ROW).where(F.col("score") >= quality_model.THRESHOLD)
+    return rows.join(accepted, ROW, "left_semi").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: that with the smallest id."""
-    kept = near_duplicates.near_duplicates(docs).where("doc_id = class_id")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi")
+    """One document of each group of near duplicates: that with the smallest id, null being the largest."""
+    rows = with_row_keys(docs)
+    classes = near_duplicates.near_duplicates(rows, ROW).join(rows.select(ROW, "doc_id"), ROW)
+    kept = classes.groupBy("class_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", ROW)).alias("first"))
+    return rows.join(kept.select(f"first.{ROW}"), ROW, "left_semi").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

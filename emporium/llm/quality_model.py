@@ -13,7 +13,7 @@ texts that it was not trained on makes the scores probabilities.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -105,19 +105,20 @@ def pooled(words: Words, vectors: np.ndarray) -> np.ndarray:
     return out
 
 
-def describe(docs: DataFrame, vectors: np.ndarray, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key`` and pooled: the description of every text."""
+def describe(docs: DataFrame, vectors: np.ndarray, keys: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
+    """``keys`` and pooled: the description of every text."""
     sent = docs.sparkSession.sparkContext.broadcast(vectors)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop, words in read_words(batch.column(1)):
+            for start, stop, words in read_words(batch.column(len(keys))):
                 flat = pooled(words, sent.value).ravel()
                 lists = pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, 2 * SIZE, dtype=np.int32), pa.array(flat))
-                yield pa.record_batch([batch.column(0)[start:stop], lists], [key, "pooled"])
+                own = [batch.column(i)[start:stop] for i in range(len(keys))]
+                yield pa.record_batch([*own, lists], [*keys, "pooled"])
 
-    kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, pooled array<float>")
+    kinds = "".join(f"`{key}` {docs.schema[key].dataType.simpleString()}, " for key in keys)
+    return docs.select(*keys, text).mapInArrow(run, f"{kinds}pooled array<float>")
 
 
 class Network:
@@ -166,10 +167,14 @@ def remainder(key: Column) -> Column:
 
 
 def fit(described: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "quality") -> Network | float:
-    """The network fitted on up to MOST_LABELLED texts; the share of label 1 (0.5 without labels) if only one label occurs."""
+    """The network fitted on up to MOST_LABELLED texts; the share of label 1 (0.5 without labels) if only one label occurs.
+
+    A key that repeats is learned once, so that many copies of a text don't crowd out the others.
+    """
     known = labels.select(key, F.col(label).cast("double").alias("_label")).where(
-        F.col("_label").isin(0.0, 1.0) & (remainder(F.col(key)) != 0))
-    rows = described.join(known, key).orderBy(F.xxhash64(key), key).limit(MOST_LABELLED).select(
+        F.col("_label").isin(0.0, 1.0) & (remainder(F.col(key)) != 0)).distinct()
+    once = described.join(known, key).groupBy(key, "_label").agg(F.min("pooled").alias("pooled"))
+    rows = once.orderBy(F.xxhash64(key), key, "_label").limit(MOST_LABELLED).select(
         "pooled", "_label", (remainder(F.col(key)) == 1).alias("aside")).toPandas()
     y, aside = rows["_label"].to_numpy(), rows["aside"].to_numpy(bool)
     if len(set(y[~aside])) < 2:
@@ -181,24 +186,28 @@ def fit(described: DataFrame, labels: DataFrame, key: str = "doc_id", label: str
     return network
 
 
-def score(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
+          row: str | None = None) -> DataFrame:
     """``key`` and score, from 0 to 1, of every text of ``docs``; higher: label 1 is likelier.
 
+    ``key`` finds a text's label. Where it may be null or repeat, ``row`` names a
+    column that tells the rows apart, and comes back in its place.
     Null and wordless texts are scored like any other, from an all-zero description.
     """
     at = run_folder(docs.sparkSession, "quality-model")
-    describe(docs, word_vectors(docs, text), key, text).write.parquet(at)
+    own = row or key
+    describe(docs, word_vectors(docs, text), list(dict.fromkeys([own, key])), text).write.parquet(at)
     described = docs.sparkSession.read.parquet(at)
     model = fit(described, labels, key)
     if isinstance(model, float):
-        return described.select(key, F.lit(model).alias("score"))
+        return described.select(own, F.lit(model).alias("score"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = batch.column(1).flatten().to_numpy().reshape(-1, 2 * SIZE)
-            yield pa.record_batch([batch.column(0), pa.array(model.scores(x).astype(float))], [key, "score"])
+            yield pa.record_batch([batch.column(0), pa.array(model.scores(x).astype(float))], [own, "score"])
 
-    return described.mapInArrow(run, f"`{key}` {docs.schema[key].dataType.simpleString()}, score double")
+    return described.select(own, "pooled").mapInArrow(run, f"`{own}` {docs.schema[own].dataType.simpleString()}, score double")
 
 
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
