@@ -119,8 +119,8 @@ META = ["_rescued_data", "_source_file", "ingest_time"]
 
 def to_bronze_evolving(records: DataFrame, feed: Feed) -> DataFrame:
     """Bronze rows with the columns that headers added, as text, after the feed's own."""
-    known = [*feed.names, SOURCE_FILE, LANDED_AT]
-    own = bronze_columns(feed)
+    known = [*feed.names, landing.SURPLUS, SOURCE_FILE, LANDED_AT]
+    own = bronze_columns(feed, F.col(landing.SURPLUS))
     width = len(feed.names)
     return records.select(*own[:width], *[F.col(f"`{c}`") for c in records.columns if c not in known], *own[width:])
 

@@ -28,6 +28,7 @@ def text_schema(columns: list[str]) -> StructType:
 
 # The widest header that a feed with changing headers may have; a wider one is an error.
 MOST_COLUMNS = 100
+SURPLUS = "_surplus"
 
 
 def stream_any_header(spark: SparkSession, landing_root: str, feed: Feed,
@@ -47,8 +48,10 @@ def bind_by_header(records: DataFrame, feed: Feed) -> DataFrame:
     """Whole files of :func:`stream_any_header` as columns named by each file's own header.
 
     The feed's columns come first, then added ones by name. A column that a
-    file lacks is NULL in its records. A file without a header, or with one of
-    more than MOST_COLUMNS columns, stops the load."""
+    file lacks is NULL in its records. Text in fields that the header gives no
+    name of their own, as after an unquoted comma, goes to the ``_surplus`` map
+    as ``_c7``, ``_c8`` and so on, by place. A file without a header, or with a
+    header or record of more than MOST_COLUMNS fields, stops the load."""
     names = F.array(*[F.lit(c) for c in feed.names])
     is_header = 2 * F.size(F.array_intersect("_fields", names)) > len(feed.names)
     headers = records.where(is_header).groupBy(SOURCE_FILE).agg(F.first("_fields").alias("_header"))
@@ -60,7 +63,14 @@ def bind_by_header(records: DataFrame, feed: Feed) -> DataFrame:
         F.get("_header", F.lit(MOST_COLUMNS)).isNotNull(), stop("Too many columns in ")).otherwise(F.col("_header"))
     rows = records.where(~is_header).join(headers, SOURCE_FILE, "left").withColumn("_header", header)
     value = lambda name: F.get("_fields", F.array_position("_header", name).cast("int") - 1).alias(name)
-    return rows.select(*[value(c) for c in [*feed.names, *added]], SOURCE_FILE, LANDED_AT)
+    fields = F.when(F.get("_fields", F.lit(MOST_COLUMNS)).isNotNull(), stop("Too many fields in a record of ")).otherwise(
+        F.col("_fields"))
+    placed = F.transform(fields, lambda text, i: F.struct(i.alias("at"), text.alias("text")))
+    unnamed = F.filter(placed, lambda f: f["text"].isNotNull() & (F.coalesce(
+        F.array_position("_header", F.get("_header", f["at"])), F.lit(0)) != f["at"] + 1))
+    surplus = F.map_from_entries(F.transform(unnamed, lambda f: F.struct(
+        F.concat(F.lit("_c"), f["at"].cast("string")), f["text"])))
+    return rows.select(*[value(c) for c in [*feed.names, *added]], surplus.alias(SURPLUS), SOURCE_FILE, LANDED_AT)
 
 
 def _reader(reader, feed: Feed, columns: list[str] | None = None):
@@ -77,7 +87,6 @@ def _reader(reader, feed: Feed, columns: list[str] | None = None):
     )
 
 
-SURPLUS = "_surplus"
 # A character that text files don't hold, so that a reader keeps each line whole.
 NO_SEPARATOR = "\u0001"
 

@@ -92,3 +92,15 @@ def test_changing_headers_bind_by_name_in_one_load(spark, tmp_path):
     (folder / "d.csv").write_text("d,30000,santos,SP\n")  # no header
     with pytest.raises(Exception, match="No header in"):
         load()
+
+
+def test_fields_beyond_a_changing_header_are_rescued(spark, tmp_path):
+    folder = tmp_path / "landing" / feeds.SELLERS.folder
+    folder.mkdir(parents=True)
+    # Made-up sellers; the second has an unquoted comma in its city.
+    (folder / "a.csv").write_text("seller_id,seller_zip_code_prefix,seller_state,seller_city\n"
+                                  "a,01001,SP,sao paulo\nb,20000,RJ,rio, centro\n")
+    table = str(tmp_path / "bronze")
+    bronze.load_evolving(spark, str(tmp_path / "landing"), feeds.SELLERS, table, str(tmp_path / "checkpoint"))
+    got = {r.seller_id: (r.seller_city, r._rescued_data) for r in bronze.read_evolving(spark, table, feeds.SELLERS).collect()}
+    assert got == {"a": ("sao paulo", None), "b": ("rio", '{"_c4":" centro"}')}
