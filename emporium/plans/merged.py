@@ -1,9 +1,8 @@
-"""Merged (notebook-style) gold dimensions, kept current by one merge per
-landing time on a table that starts empty.
+"""Merged tables rebuilt from every landed row in one plan, for backfills.
 
-Replaying every landing as its own merge job would cost one job per landing.
-The state after the last merge has a closed form that Spark computes in one
-plan over all runs:
+:mod:`emporium.plans.merged_dimensions` and :mod:`emporium.plans.merged_items` keep
+the same tables current delivery by delivery. The state after the last merge also
+has a closed form that Spark computes in one plan over all runs:
 
 - a key's row is inserted by its first run and takes the updated columns from
   its last run (upserts never delete, and matched rows are overwritten);
