@@ -41,21 +41,22 @@ PAIR = 1 << 20  # two token ids as one number: first * PAIR + second
 ENCODE = f"""
 WITH RECURSIVE step(word, place, token, done) AS (
     SELECT word, place, token, false FROM start
-  UNION ALL
+  UNION ALL (
+    WITH pairs AS MATERIALIZED (
+        SELECT word, place, token, nth, merged FROM (
+            SELECT word, place, token, row_number() OVER places AS nth,
+                   token * {PAIR}::BIGINT + lead(token) OVER places AS pair
+            FROM step WHERE NOT done WINDOW places AS (PARTITION BY word ORDER BY place)
+        ) LEFT JOIN merges USING (pair)
+    )
     SELECT word, place, CASE WHEN merged = least THEN merged ELSE token END, least IS NULL
     FROM (
         SELECT *, max(CASE WHEN merged = least THEN 0 ELSE nth END) OVER (
                       PARTITION BY word ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS other
-        FROM (
-            SELECT *, min(merged) OVER (PARTITION BY word) AS least
-            FROM (
-                SELECT word, place, token, row_number() OVER places AS nth,
-                       token * {PAIR}::BIGINT + lead(token) OVER places AS pair
-                FROM step WHERE NOT done WINDOW places AS (PARTITION BY word ORDER BY place)
-            ) LEFT JOIN merges USING (pair)
-        )
+        FROM pairs JOIN (SELECT word, min(merged) AS least FROM pairs GROUP BY word) USING (word)
     )
     WHERE (nth - 1 - coalesce(other, 0)) % 2 = 0
+  )
 )
 SELECT word, token FROM step WHERE done ORDER BY word, place
 """

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm.components import components
+from emporium.llm.row_keys import ROW, with_row_keys
 from emporium.llm.words import Words, mix, read_words
 from emporium.session import configure, run_folder
 
@@ -226,7 +227,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         F.col("id").alias(key), F.coalesce("class_id", "id").alias("class_id"))
 
 
+def classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """As :func:`near_duplicates`, for a ``key`` of any type that may be null or repeat; null is never the smallest."""
+    rows = with_row_keys(docs)
+    named = near_duplicates(rows, ROW, text).join(rows.select(ROW, key), ROW)
+    least = named.groupBy("class_id").agg(F.min(key).alias("_least"))
+    return named.join(least, "class_id").select(key, F.col("_least").alias("class_id"))
+
+
 def duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The near-duplicate class of every document, named by its smallest doc_id."""
+    """The near-duplicate class of every document, named by its smallest doc_id; null if none of its documents has an id."""
     configure(spark)
-    return near_duplicates(spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text"))
+    return classes(spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text"))

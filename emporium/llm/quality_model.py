@@ -13,21 +13,23 @@ texts that it was not trained on makes the scores probabilities.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructField, StructType
 
 from emporium.llm.words import Words, read_words
-from emporium.session import configure, run_folder
+from emporium.session import configure
 
 ROWS = 1 << 13
 SIZE = 32
 SHAPES = 64
 WINDOW = 2
-#: Labelled texts the network is fitted on, at most: those with the least hashes.
+#: About how many labelled texts the network is fitted on, chosen by a hash of their key.
 MOST_LABELLED = 20_000
 THRESHOLD = 0.3
 HIDDEN = 24
@@ -105,20 +107,16 @@ def pooled(words: Words, vectors: np.ndarray) -> np.ndarray:
     return out
 
 
-def describe(docs: DataFrame, vectors: np.ndarray, keys: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
-    """``keys`` and pooled: the description of every text."""
-    sent = docs.sparkSession.sparkContext.broadcast(vectors)
-
+def describe(docs: DataFrame, vectors: Broadcast, keep: Sequence[str], text: str, result: Callable[[np.ndarray], pa.Array],
+             column: StructField) -> DataFrame:
+    """The columns ``keep`` of every text, and what ``result`` makes of the texts' descriptions."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop, words in read_words(batch.column(len(keys))):
-                flat = pooled(words, sent.value).ravel()
-                lists = pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, 2 * SIZE, dtype=np.int32), pa.array(flat))
-                own = [batch.column(i)[start:stop] for i in range(len(keys))]
-                yield pa.record_batch([*own, lists], [*keys, "pooled"])
+            for start, stop, words in read_words(batch.column(len(keep))):
+                own = [batch.column(i)[start:stop] for i in range(len(keep))]
+                yield pa.record_batch([*own, result(pooled(words, vectors.value))], [*keep, column.name])
 
-    kinds = "".join(f"`{key}` {docs.schema[key].dataType.simpleString()}, " for key in keys)
-    return docs.select(*keys, text).mapInArrow(run, f"{kinds}pooled array<float>")
+    return docs.select(*keep, F.col(text).alias("_text")).mapInArrow(run, StructType([*[docs.schema[c] for c in keep], column]))
 
 
 class Network:
@@ -166,15 +164,23 @@ def remainder(key: Column) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % 5
 
 
-def fit(described: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "quality") -> Network | float:
-    """The network fitted on up to MOST_LABELLED texts; the share of label 1 (0.5 without labels) if only one label occurs.
+def _lists(x: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(0, x.size + 1, 2 * SIZE, dtype=np.int32), pa.array(x.ravel()))
+
+
+def fit(docs: DataFrame, vectors: Broadcast, labels: DataFrame, key: str = "doc_id", text: str = "text",
+        label: str = "quality") -> Network | float:
+    """The network fitted on about MOST_LABELLED texts; the share of label 1 (0.5 without labels) if only one label occurs.
 
     A key that repeats is learned once, so that many copies of a text don't crowd out the others.
     """
     known = labels.select(key, F.col(label).cast("double").alias("_label")).where(
         F.col("_label").isin(0.0, 1.0) & (remainder(F.col(key)) != 0)).distinct()
-    once = described.join(known, key).groupBy(key, "_label").agg(F.min("pooled").alias("pooled"))
-    rows = once.orderBy(F.xxhash64(key), key, "_label").limit(MOST_LABELLED).select(
+    share = min(1.0, MOST_LABELLED / max(known.count(), 1))
+    some = known.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < int(share * (1 << 20)))
+    labelled = docs.select(key, text).join(some, key)
+    described = describe(labelled, vectors, [key, "_label"], text, _lists, StructField("pooled", ArrayType(FloatType())))
+    rows = described.groupBy(key, "_label").agg(F.min("pooled").alias("pooled")).orderBy(F.xxhash64(key), key, "_label").select(
         "pooled", "_label", (remainder(F.col(key)) == 1).alias("aside")).toPandas()
     y, aside = rows["_label"].to_numpy(), rows["aside"].to_numpy(bool)
     if len(set(y[~aside])) < 2:
@@ -187,27 +193,18 @@ def fit(described: DataFrame, labels: DataFrame, key: str = "doc_id", label: str
 
 
 def score(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-          row: str | None = None) -> DataFrame:
-    """``key`` and score, from 0 to 1, of every text of ``docs``; higher: label 1 is likelier.
+          keep: Sequence[str] | None = None, into: str = "score") -> DataFrame:
+    """``key``, or the columns ``keep``, and score, from 0 to 1, of every text of ``docs``; higher: label 1 is likelier.
 
-    ``key`` finds a text's label. Where it may be null or repeat, ``row`` names a
-    column that tells the rows apart, and comes back in its place.
+    ``key`` finds a text's label; it may be null or repeat.
     Null and wordless texts are scored like any other, from an all-zero description.
     """
-    at = run_folder(docs.sparkSession, "quality-model")
-    own = row or key
-    describe(docs, word_vectors(docs, text), list(dict.fromkeys([own, key])), text).write.parquet(at)
-    described = docs.sparkSession.read.parquet(at)
-    model = fit(described, labels, key)
+    vectors = docs.sparkSession.sparkContext.broadcast(word_vectors(docs, text))
+    model = fit(docs, vectors, labels, key, text)
+    keep = [key] if keep is None else list(keep)
     if isinstance(model, float):
-        return described.select(own, F.lit(model).alias("score"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x = batch.column(1).flatten().to_numpy().reshape(-1, 2 * SIZE)
-            yield pa.record_batch([batch.column(0), pa.array(model.scores(x).astype(float))], [own, "score"])
-
-    return described.select(own, "pooled").mapInArrow(run, f"`{own}` {docs.schema[own].dataType.simpleString()}, score double")
+        return docs.select(*keep, F.lit(model).alias(into))
+    return describe(docs, vectors, keep, text, lambda x: pa.array(model.scores(x).astype(float)), StructField(into, DoubleType()))
 
 
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
