@@ -18,9 +18,8 @@ from emporium.session import configure, run_folder
 def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     labels = spark.read.parquet(f"{base_dir}/labels.parquet")
-    rows = with_row_keys(docs)
-    accepted = quality_model.score(rows, labels, row=ROW).where(F.col("score") >= quality_model.THRESHOLD)
-    return rows.join(accepted, ROW, "left_semi").select(*docs.columns)
+    scored = quality_model.score(docs, labels, keep=docs.columns, into="_score")
+    return scored.where(F.col("_score") >= quality_model.THRESHOLD).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
