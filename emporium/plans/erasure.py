@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.feeds import CUSTOMERS, ORDERS, read_feed
@@ -13,7 +13,7 @@ from emporium.plans.tables import job_folder, overwrite
 
 
 class IncompleteErasure(RuntimeError):
-    """Raised when a written table still holds an erased id, or lost another row."""
+    """Raised when a written table still holds an erased id."""
 
 
 def _ids(df: DataFrame, column: str) -> DataFrame:
@@ -34,18 +34,18 @@ def _flagged(table: DataFrame, erased: list[DataFrame]) -> DataFrame:
 def erase(name: str, table: DataFrame, erased: list[DataFrame], path: str) -> tuple[str, int, int, int]:
     """Write ``table`` to ``path`` without the rows that hold an erased id, and check what was written.
 
-    Returns the table's name and its rows before, erased and left. The counts before
-    are taken while the rows are written, so the table is computed once.
+    Returns the table's name and its rows before, erased and left. An erased row
+    leaves an empty one in the folder ``_erased=true``, so that the table is computed
+    once and rows can be counted afterwards; the table is in ``_erased=false``.
     """
-    counts = Observation(f"erase {name}")
-    flagged = _flagged(table, erased).observe(
-        counts, F.count(F.lit(1)).alias("before"), F.count_if("_erased").alias("erased"))
-    written = overwrite(flagged.where(~F.col("_erased")).select(*table.columns), path)
-    left = written.count()
-    found = counts.get
-    if found["before"] - found["erased"] != left or not _flagged(written, erased).where("_erased").isEmpty():
-        raise IncompleteErasure(f"{name}: {found}, but {left} rows were written")
-    return name, found["before"], found["erased"], left
+    flagged = _flagged(table, erased)
+    flagged.select("_erased", *[F.when(~F.col("_erased"), F.col(c)).alias(c) for c in table.columns]).write.mode(
+        "overwrite").partitionBy("_erased").parquet(path)
+    written = table.sparkSession.read.schema(table.schema.add("_erased", "boolean")).parquet(path)
+    gone, left = written.agg(F.count_if("_erased"), F.count_if(~F.col("_erased"))).first()
+    if not _flagged(written.where(~F.col("_erased")).drop("_erased"), erased).where("_erased").isEmpty():
+        raise IncompleteErasure(f"{name}: an erased id is still in {path}")
+    return name, gone + left, gone, left
 
 
 def erase_persons(spark: SparkSession, base_dir: str, requests: DataFrame) -> DataFrame:

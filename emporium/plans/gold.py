@@ -9,6 +9,8 @@ and the current version of each person behind the order's customer id.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from emporium.feeds import (
 from emporium.functions.keys import version_key
 from emporium.operators.history import START_AT, current_versions, scd2_history
 from emporium.plans import silver
-from emporium.plans.tables import job_folder, overwrite
+from emporium.plans.tables import job_folder, layer_root, publish
 from emporium.session import configure
 from emporium.sources.landed import landed_bronze
 
@@ -177,29 +179,30 @@ class LandedWarehouse:
                                self.seller_dim())
 
 
-def _publish(spark: SparkSession, job: str, df_of) -> DataFrame:
-    folder = job_folder(spark, job)
-    return overwrite(df_of(), f"{folder}/{job}")
+def _publish(spark: SparkSession, job: str, root: str | None, df_of: Callable[[], DataFrame]) -> DataFrame:
+    """Replace the table ``job`` under ``root``; ``tables.published`` reads it by that path."""
+    configure(spark)
+    return publish(df_of(), f"{root or layer_root(spark, 'gold')}/{job}")
 
 
-def dim_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+def dim_orders(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Publish cleaned orders as the gold order table, replaced on each run."""
-    return _publish(spark, "dim_orders", lambda: LandedWarehouse(spark, base_dir).orders())
+    return _publish(spark, "dim_orders", root, lambda: LandedWarehouse(spark, base_dir).orders())
 
 
-def dim_products(spark: SparkSession, base_dir: str) -> DataFrame:
+def dim_products(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Publish cleaned products as the gold product table, replaced on each run."""
-    return _publish(spark, "dim_products", lambda: LandedWarehouse(spark, base_dir).products())
+    return _publish(spark, "dim_products", root, lambda: LandedWarehouse(spark, base_dir).products())
 
 
-def dim_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+def dim_payments(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Publish cleaned payments as the gold payment table, replaced on each run."""
-    return _publish(spark, "dim_payments", lambda: LandedWarehouse(spark, base_dir).payments())
+    return _publish(spark, "dim_payments", root, lambda: LandedWarehouse(spark, base_dir).payments())
 
 
-def dim_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+def dim_reviews(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Publish cleaned reviews as the gold review table, replaced on each run."""
-    return _publish(spark, "dim_reviews", lambda: LandedWarehouse(spark, base_dir).reviews())
+    return _publish(spark, "dim_reviews", root, lambda: LandedWarehouse(spark, base_dir).reviews())
 
 
 def _maintained_history(spark: SparkSession, base_dir: str, name: str, folder: str) -> DataFrame:
@@ -224,9 +227,9 @@ def dim_sellers(spark: SparkSession, base_dir: str) -> DataFrame:
     return _maintained_history(spark, base_dir, "dim_sellers", "sellers")
 
 
-def fct_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
+def fct_order_items(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Build and write the order item fact over every landed file."""
-    return _publish(spark, "fct_order_items", lambda: LandedWarehouse(spark, base_dir).fact())
+    return _publish(spark, "fct_order_items", root, lambda: LandedWarehouse(spark, base_dir).fact())
 
 
 def earliest_items(spark: SparkSession, base_dir: str) -> DataFrame:

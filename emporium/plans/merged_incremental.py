@@ -9,7 +9,9 @@ landings had been merged one at a time:
   key) order. Rows that lack a part of their key match nothing, so each landing
   inserts them;
 - :class:`VersionedDimension` keeps day-grained type 2 versions: a landing that
-  differs from a key's current version closes it and opens the next.
+  differs from a key's current version closes it and opens the next;
+- :class:`FirstLanded` keeps each key's earliest landed row, in whatever order
+  deliveries are loaded.
 
 A table is stored in folders by a hash bucket of the key, and a batch rewrites
 only the buckets its keys fall in (dynamic partition overwrite), staging the new
@@ -20,6 +22,8 @@ table. A batch that comes again, even half-written, leaves the same rows and key
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -97,7 +101,7 @@ class MergedDimension:
     ``optional`` names a key column that may be NULL: such rows match nothing."""
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str], columns: list[str],
-                 update_cols: list[str], sk: str, buckets: int = 64, optional: str | None = None):
+                 update_cols: list[str], sk: str | None, buckets: int = 64, optional: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys, self.columns, self.update_cols, self.sk = keys, columns, update_cols, sk
@@ -154,7 +158,8 @@ class MergedDimension:
         return f"{self.root}/staging/{batch_id}"
 
     def _publish(self, batch_id: int) -> None:
-        (self.spark.read.parquet(self.staged(batch_id)).write.mode("overwrite")
+        # Each bucket is written by one task, as one file.
+        (self.spark.read.parquet(self.staged(batch_id)).repartition(BATCH_BUCKET).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_BUCKET)
          .parquet(self.table_path))
 
@@ -168,7 +173,7 @@ class MergedDimension:
             table.where(F.col(BATCH_BUCKET).isin(hit)).drop(BATCH_BUCKET)
         merged = self.merged(target, rows, start)
         merged.withColumn(BATCH_BUCKET, self._bucket()).write.mode("overwrite").parquet(self.staged(batch_id))
-        top = self.spark.read.parquet(self.staged(batch_id)).agg(F.max(self.sk)).first()[0] or 0
+        top = self.sk and self.spark.read.parquet(self.staged(batch_id)).agg(F.max(self.sk)).first()[0] or 0
         latest = self.spark.createDataFrame([(batch_id, max(top, start))],
                                             f"{BATCH} bigint, max_key bigint")
         (latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -204,3 +209,19 @@ class VersionedDimension(MergedDimension):
     def shown(self, table: DataFrame) -> DataFrame:
         return table.select(self.sk, *self.columns, F.to_date("opened").alias("start_date"),
                             F.to_date("closed").alias("end_date"), F.col("closed").isNull().alias("is_current"))
+
+
+class FirstLanded(MergedDimension):
+    """Each key's earliest landed row, as ``first`` picks it from rows with ``columns`` and their landing time.
+
+    ``first`` also applies the table's rules. A row that is loaded late but landed
+    earlier than the one kept replaces it. The table is at ``table_path``, in buckets
+    of ``key``, and its merges are staged under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, table_path: str, key: str, columns: list[str],
+                 first: Callable[[DataFrame], DataFrame], buckets: int = 16):
+        super().__init__(spark, root, [key], columns, [], None, buckets)
+        self.table_path, self.first = table_path, first
+
+    def merged(self, target: DataFrame | None, rows: DataFrame, start: int) -> DataFrame:
+        return self.first(rows if target is None else rows.unionByName(target))

@@ -6,14 +6,17 @@ changes no table.
 
 - bronze: one file stream per feed (:mod:`emporium.plans.bronze`);
 - silver: one stream per entity over its bronze table. Filter-only entities
-  append through the Parquet file sink. Entities that keep their first-seen
-  row per key run ``foreachBatch``: the batch's earliest row per key, minus
-  keys already in silver, is written under the batch's own partition, so a
-  replayed batch rewrites exactly its own rows. Geolocations load before
-  customers and sellers, which look their zip up in silver geolocations;
+  append through the Parquet file sink. Entities that keep their first landed
+  row per key run ``foreachBatch``: a batch is merged into the key buckets it
+  falls in, and a row that is loaded late but landed earlier replaces the one
+  kept (:class:`~emporium.plans.merged_incremental.FirstLanded`). Geolocations
+  load before customers and sellers, which look their zip up in silver geolocations;
 - gold: customer and seller histories are streams over bronze that rebuild
   the touched keys (:mod:`emporium.plans.history_store`); the published
   dimensions and the fact are rebuilt from silver.
+
+Tables that are replaced as a whole are published: each version has its own
+folder, and readers see the old one until the new one is complete.
 """
 
 from __future__ import annotations
@@ -25,8 +28,9 @@ from pyspark.sql import functions as F
 
 from emporium import feeds
 from emporium.plans import bronze, gold, silver
-from emporium.plans.history_store import read_history, rebuild_touched
-from emporium.plans.tables import read_if_written
+from emporium.plans.history_store import apply_delivery, read_history
+from emporium.plans.merged_incremental import BATCH_BUCKET, FirstLanded
+from emporium.plans.tables import publish, published_at, read_if_written
 from emporium.session import configure
 from emporium.sources.landing import ANY_AGE
 
@@ -63,11 +67,11 @@ class Warehouse:
     """Paths of one warehouse under ``root`` and the hops that fill them."""
 
     def __init__(self, spark: SparkSession, landing_root: str, root: str,
-                 first_seen: str = "anti_join", catalog_prefix: str | None = None):
+                 first_seen: str = "merge", catalog_prefix: str | None = None):
         """``first_seen`` chooses how deduplicated silver hops remember keys:
-        ``"anti_join"`` checks each micro-batch against the silver table's
-        keys; ``"state"`` keeps seen keys in the streaming state store, so a
-        run's work follows the batch rather than the table.
+        ``"merge"`` merges each micro-batch into the buckets of its keys and
+        gives the same tables in whatever order files land; ``"state"`` keeps
+        seen keys in the streaming state store and needs files in landing order.
 
         The layers' databases are named bronze, silver and gold after
         ``catalog_prefix``. By default that is made from ``root``, so that two
@@ -87,7 +91,8 @@ class Warehouse:
         return f"{self.root}/_checkpoints/{hop}"
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name)).drop(BATCH)
+        path = self.path(layer, name)
+        return self.spark.read.parquet(published_at(self.spark, path) or path).drop(BATCH, BATCH_BUCKET)
 
     # -- catalog -------------------------------------------------------------
 
@@ -101,10 +106,16 @@ class Warehouse:
                            f"LOCATION '{self.root}/{layer}'")
 
     def _table(self, layer: str, name: str) -> None:
-        """Register an external table over the path if the name is free."""
+        """Register an external table once it holds data and if the name is free; let it show the published version."""
         comment = LAYER_COMMENTS[layer].replace("'", "")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.database(layer)}.{name} USING parquet "
-                       f"LOCATION '{self.path(layer, name)}' COMMENT '{name}: {comment}'")
+        version = published_at(self.spark, self.path(layer, name))
+        if version is None and read_if_written(self.spark, self.path(layer, name)) is None:
+            return
+        table = f"{self.database(layer)}.{name}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet "
+                       f"LOCATION '{version or self.path(layer, name)}' COMMENT '{name}: {comment}'")
+        if version:
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
 
     # -- hops ----------------------------------------------------------------
 
@@ -183,7 +194,8 @@ class Warehouse:
                 continue
             self._hop(f"silver_{name}", feed, lambda feed=feed, build=build, name=name, keys=keys:
                       self._run(self._bronze_stream(feed).writeStream
-                                .foreachBatch(self._first_seen_batch(target, build, keys))
+                                .foreachBatch(FirstLanded(
+                                    self.spark, f"{self.root}/_merging/{name}", target, keys[0], feed.names, build).process)
                                 .option("checkpointLocation", self.checkpoint(f"silver_{name}"))))
             self._publish_with_zip_key("silver", name, feed, name)
             self._table("silver", name)
@@ -196,13 +208,13 @@ class Warehouse:
         if cleaned not in ZIPS:
             return
 
-        def publish() -> None:
+        def replace() -> None:
             rows = read() if read else self.read("cleaned", name).withColumn("geolocation_sk", F.lit(None))
             lookup = silver.zip_lookup(self.read("silver", "geolocations"))
             keyed = silver.with_geolocation_key(rows.drop("geolocation_sk"), ZIPS[cleaned], lookup)
-            keyed.select(*rows.columns).write.mode("overwrite").parquet(self.path(layer, name))
+            publish(keyed.select(*rows.columns), self.path(layer, name))
 
-        self._hop(f"{layer}_{name}_published", feed, publish, feeds.GEOLOCATIONS)
+        self._hop(f"{layer}_{name}_published", feed, replace, feeds.GEOLOCATIONS)
 
     def _stateful_first_seen(self, feed: feeds.Feed, name: str, keys: list[str]) -> DataFrame:
         """Rules, then each key's first-seen row from the state store."""
@@ -214,20 +226,6 @@ class Warehouse:
         rows = rows.where(quality.passes((f"valid_{rule}", f"{rule} IS NOT NULL")))
         return first_seen_stream(rows, keys)
 
-    def _first_seen_batch(self, path: str, build, keys: list[str]):
-        def write(batch: DataFrame, batch_id: int) -> None:
-            rows = build(batch)
-            written = read_if_written(self.spark, path)
-            if written is not None:
-                seen = written.where(F.col(BATCH) != batch_id).select(*keys)
-                cond = F.lit(True)
-                for k in keys:
-                    cond = cond & rows[k].eqNullSafe(seen[k])
-                rows = rows.join(seen, cond, "left_anti")
-            (rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
-        return write
-
     def load_histories(self, only: list[str] | None = None) -> None:
         specs = {
             "dim_customers": (feeds.CUSTOMERS, "customer_unique_id", gold.customer_history),
@@ -240,10 +238,10 @@ class Warehouse:
 
             def apply(batch: DataFrame, batch_id: int, feed=feed, key=key, build=build,
                       table=table, name=name) -> None:
-                changes = self.read("bronze", feed.folder).select(*feed.names, "ingest_time")
-                # The key column is filled in on publishing.
-                rebuild_touched(self.spark, table, batch_id, changes, batch, key, lambda rows: build(
-                    rows.select(*feed.names, "ingest_time", F.lit(None).cast("bigint").alias("geolocation_sk"))))
+                # The geolocation key is filled in on publishing.
+                apply_delivery(self.spark, self.path("cleaned", f"{name}_changes"), table,
+                               batch.select(*feed.names, "ingest_time"), batch_id, key, lambda rows: build(
+                                   rows.select(*feed.names, "ingest_time", F.lit(None).cast("bigint").alias("geolocation_sk"))))
 
             self._hop(f"gold_{name}", feed, lambda feed=feed, apply=apply, name=name: self._run(
                 self._bronze_stream(feed).writeStream.foreachBatch(apply)
@@ -257,16 +255,16 @@ class Warehouse:
 
     def publish_gold(self) -> DataFrame:
         for name in ("orders", "products", "payments", "reviews"):
-            self.read("silver", name).write.mode("overwrite").parquet(self.path("gold", f"dim_{name}"))
+            publish(self.read("silver", name), self.path("gold", f"dim_{name}"))
             self._table("gold", f"dim_{name}")
         fact = gold.order_item_fact(
             self.read("silver", "order_items"), self.read("silver", "orders"),
             self.read("silver", "payments"), self.read("silver", "products"),
             self.read("silver", "customers"),
             self.read("gold", "dim_customers"), self.read("gold", "dim_sellers"))
-        fact.write.mode("overwrite").parquet(self.path("gold", "fct_order_items"))
+        fact = publish(fact, self.path("gold", "fct_order_items"))
         self._table("gold", "fct_order_items")
-        return self.read("gold", "fct_order_items")
+        return fact
 
     def refresh(self) -> DataFrame:
         """One run through every hop; returns the fact table. A run that

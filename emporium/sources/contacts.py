@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
+from emporium.plans.tables import publish
+
 PROPERTIES = StructType([
     StructField(name, StringType()) for name in
     ("firstname", "lastname", "email", "createdate", "lastmodifieddate", "hs_object_id")
@@ -51,8 +53,6 @@ def flatten_contacts(pages: DataFrame, *page_columns: str) -> DataFrame:
 
 
 def load_contacts(spark: SparkSession, pages_path: str, table_path: str) -> DataFrame:
-    """Replace the contacts table with the flattened contents of every landed
-    page; the result depends only on the pages present."""
-    flatten_contacts(read_contact_pages(spark, pages_path)).write.mode("overwrite") \
-        .parquet(table_path)
-    return spark.read.parquet(table_path)
+    """Replace the contacts table published at ``table_path`` with the flattened
+    contents of every landed page; the result depends only on the pages present."""
+    return publish(flatten_contacts(read_contact_pages(spark, pages_path)), table_path)

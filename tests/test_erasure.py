@@ -1,5 +1,8 @@
 """Erased persons leave no row behind, and nobody else loses one."""
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+
 from compare import normalized, spark_rows
 from emporium.feeds import CUSTOMERS, ORDERS, read_feed
 from emporium.plans import erasure
@@ -31,6 +34,13 @@ def test_other_rows_stay_and_a_second_run_erases_nothing(spark, scratch):
     table = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), (None, 3)], "order_id string, n int")
     gone = spark.createDataFrame([("b",)], "order_id string")
     assert erasure.erase("orders", table, [gone], f"{scratch}/once") == ("orders", 4, 1, 3)
-    left = spark.read.parquet(f"{scratch}/once")
+    left = spark.read.parquet(f"{scratch}/once/_erased=false")
     assert normalized(spark_rows(left)) == normalized([("a", 1), ("a", 1), (None, 3)])
     assert erasure.erase("orders", left, [gone], f"{scratch}/twice") == ("orders", 3, 0, 3)
+
+
+def test_a_model_can_be_fitted_after_an_erasure(spark, scratch):
+    table = spark.createDataFrame([("a", 1.0, 1.0), ("b", 2.0, 0.0)], "order_id string, x double, y double")
+    erasure.erase("orders", table, [spark.createDataFrame([("b",)], "order_id string")], f"{scratch}/table")
+    rows = VectorAssembler(inputCols=["x"], outputCol="features").transform(table)
+    LogisticRegression(labelCol="y").fit(rows).write().save(f"{scratch}/model")

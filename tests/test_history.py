@@ -1,10 +1,11 @@
 """Type 2 history: hand-worked cases, late changes and any-split equality."""
 
 import datetime as dt
-
+from pathlib import Path
 
 from compare import normalized, spark_rows
 from emporium.operators.history import scd2_history
+from emporium.plans import history_store
 from emporium.plans.history_store import apply_delivery, read_history
 
 T = [dt.datetime(2018, 1, d) for d in range(1, 8)]
@@ -68,3 +69,19 @@ def test_compaction_keeps_the_current_history(spark, scratch):
     after = compact_history(spark, f"{scratch}/hist", "k", f"{scratch}/compact", 2)
     assert normalized(spark_rows(after)) == before
     assert spark.read.parquet(f"{scratch}/compact").count() == sum(before.values())
+
+
+def test_a_delivery_reads_only_the_changes_of_its_keys(spark, scratch):
+    def build(df):
+        return scd2_history(df, "k", "ingest_time", ["city"], ["city", "note"])
+    rows = [(str(i), "A", "n", T[0]) for i in range(40)]
+    apply_delivery(spark, f"{scratch}/changes", f"{scratch}/hist", spark.createDataFrame(rows, SCHEMA), 0, "k", build)
+    late = spark.createDataFrame([("7", "B", "n", T[1])], SCHEMA)
+    own = f"_bucket={late.select(history_store._bucket('k')).first()[0]}"
+    others = [f for f in Path(f"{scratch}/changes").glob("_bucket=*/*/*.parquet") if own not in str(f)]
+    assert len(others) > 5
+    for file in others:  # reading any of these would now fail
+        file.write_bytes(b"unreadable")
+    apply_delivery(spark, f"{scratch}/changes", f"{scratch}/hist", late, 1, "k", build)
+    got = read_history(spark, f"{scratch}/hist", "k").where("k = '7'").orderBy("__START_AT").collect()
+    assert [r.city for r in got] == ["A", "B"]
