@@ -137,7 +137,8 @@ class Warehouse:
         """Digest of one bronze table's committed files, listed once after each load."""
         if feed.folder not in self._digests:
             digest = hashlib.sha256()
-            for name in sorted(self.spark.read.parquet(self.path("bronze", feed.folder)).inputFiles()):
+            table = read_if_written(self.spark, self.path("bronze", feed.folder))
+            for name in sorted(table.inputFiles()) if table is not None else []:
                 digest.update(name.encode("utf-8"))
             self._digests[feed.folder] = digest.hexdigest()
         return self._digests[feed.folder]
