@@ -14,9 +14,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from emporium.feeds import CSV_FEEDS, LANDED_AT, SOURCE_FILE, Feed
 from emporium.functions.typed import bronze_columns, to_bronze
+from emporium.plans.tables import read_if_written
 from emporium.sources import landing
 
 
@@ -125,17 +127,34 @@ def to_bronze_evolving(records: DataFrame, feed: Feed) -> DataFrame:
     return records.select(*own[:width], *[F.col(f"`{c}`") for c in records.columns if c not in known], *own[width:])
 
 
+def schema_log(table_path: str) -> str:
+    """Where the columns that headers added to a table are kept, beside the table."""
+    return f"{table_path.rstrip('/')}_columns"
+
+
+def added_columns(spark: SparkSession, table_path: str) -> list[str]:
+    """The columns that files added to the feed's own so far, by name."""
+    log = read_if_written(spark, schema_log(table_path))
+    return [] if log is None else sorted(r[0] for r in log.select("name").distinct().collect())
+
+
 def load_evolving(spark: SparkSession, landing_root: str, feed: Feed, table_path: str,
                   checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """As :func:`load_bronze`, for a feed whose files add, drop or reorder columns.
 
     Columns bind by each file's own header. Each micro-batch is one partition of
-    the table, replaced if the batch is replayed, and keeps its own schema;
-    :func:`read_evolving` shows columns that older rows lack as NULL."""
+    the table, replaced if the batch is replayed. Columns that a header adds are
+    logged before the batch is written, so the table's schema is known from run to
+    run; :func:`read_evolving` shows columns that older rows lack as NULL."""
     records = landing.stream_any_header(spark, landing_root, feed, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = to_bronze_evolving(landing.bind_by_header(batch, feed), feed)
+        known = {*feed.names, *META, *added_columns(spark, table_path)}
+        new = [(c, batch_id) for c in rows.columns if c not in known]
+        if new:
+            spark.createDataFrame(new, "name string, first_batch bigint").coalesce(1).write.mode("append").parquet(
+                schema_log(table_path))
         rows.write.mode("overwrite").parquet(f"{table_path}/_batch={batch_id}")
 
     (records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -143,7 +162,11 @@ def load_evolving(spark: SparkSession, landing_root: str, feed: Feed, table_path
 
 
 def read_evolving(spark: SparkSession, table_path: str, feed: Feed) -> DataFrame:
-    """The widened bronze table: feed columns, added columns, then metadata."""
-    table = spark.read.option("mergeSchema", "true").parquet(table_path)
-    extra = [c for c in table.columns if c not in feed.names and c not in [*META, "_batch"]]
-    return table.select(*feed.names, *[f"`{c}`" for c in extra], *META)
+    """The widened bronze table: feed columns, added columns, then metadata.
+
+    The schema comes from the feed and the log of added columns, not from the table's files."""
+    own = spark.createDataFrame([], feed.ddl(feed.bronze_typed)).schema.fields
+    added = [StructField(c, StringType()) for c in added_columns(spark, table_path)]
+    meta = [StructField("_rescued_data", StringType()), StructField("_source_file", StringType()),
+            StructField("ingest_time", TimestampType())]
+    return spark.read.schema(StructType([*own, *added, *meta])).parquet(table_path).drop("_batch")

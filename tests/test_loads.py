@@ -89,6 +89,7 @@ def test_changing_headers_bind_by_name_in_one_load(spark, tmp_path):
     got = {r[0]: tuple(r)[1:5] for r in bronze.read_evolving(spark, table, feeds.SELLERS).collect()}
     assert got == {"a": ("01001", "sao paulo", "SP", None), "b": ("20000", "rio, centro", "RJ", "5"),
                    "c": (None, None, "MG", None)}
+    assert bronze.added_columns(spark, table) == ["seller.rating"]
     (folder / "d.csv").write_text("d,30000,santos,SP\n")  # no header
     with pytest.raises(Exception, match="No header in"):
         load()
