@@ -64,3 +64,28 @@ def test_recall_and_odd_vectors(spark):
     few = table.where("vec_id < 3")
     assert neighbours.nearest(few, few).count() == 6
     assert neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_repeated_ids_tiny_vectors_and_large_equal_groups(spark):
+    rng = np.random.default_rng(1)
+    vectors = rng.standard_normal((9000, 16))
+    vectors[:3000] = vectors[0] + 0.0  # a third of all are equal
+    vectors[8000:] *= 1e-200
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows + rows[3000:3100] + [(None, rows[5][1])], "vec_id long, embedding array<double>")
+    asked = table.where("vec_id % 50 = 0 or vec_id is null")
+    got = {}
+    for r in neighbours.nearest(table, asked).collect():
+        got.setdefault(r.query_id, {})[r["rank"]] = (r.vec_id, r.score)
+    assert set(got) == set(range(0, 9000, 50))
+    vectors[8000:] *= 1e200
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    hits = 0
+    for q, found in got.items():
+        assert sorted(found) == [1, 2, 3, 4, 5] and len({i for i, _ in found.values()}) == 5
+        near = unit @ unit[q]
+        near[q] = -2
+        hits += sum(score >= np.sort(near)[-5] - 1e-9 for _, score in found.values())
+        assert all(abs(near[i] - score) < 1e-9 for i, score in found.values())
+    assert hits >= 0.9 * 5 * len(got)
+    assert [got[100][k][0] for k in range(1, 6)] == [0, 1, 2, 3, 4]
