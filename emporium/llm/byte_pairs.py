@@ -30,35 +30,40 @@ SPLIT = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 WORDS_KEPT = 1_000_000  # encoded words a task remembers before it starts over
 TEXT_PER_STEP = 4 << 20
+ROWS_PER_QUERY = 1 << 20  # bytes to encode or tokens to decode at once, which bounds the database's memory
 PAIR = 1 << 20  # two token ids as one number: first * PAIR + second
 
-# One step contracts every occurrence of a word's least pair; of pairs that
-# overlap, as in a run of one token, every other one from the left. That equals
-# contracting one at a time: a merge never opens a pair of lower rank, since
+# A place is a word's number, times 2^32, plus the byte's number in the word, so that
+# one order serves all words. One step contracts every occurrence of a word's least
+# pair; of pairs that overlap, as in a run of one token, every other one from the left.
+# That equals contracting one at a time: a merge never opens a pair of lower rank, since
 # that pair's own bytes would have merged before. A token is swallowed when an
-# odd number of least pairs in a row end just before it. A word leaves the
-# recursion, marked as done, when none of its pairs is in the merge table.
+# odd number of least pairs in a row end just before it; a word's last token starts
+# no pair, so no row reaches into the next word. A word leaves the recursion, marked
+# as done, when none of its pairs is in the merge table.
 ENCODE = f"""
-WITH RECURSIVE step(word, place, token, done) AS (
-    SELECT word, place, token, false FROM start
+WITH RECURSIVE step(place, token, done) AS (
+    SELECT place, token, false FROM start
   UNION ALL (
     WITH pairs AS MATERIALIZED (
-        SELECT word, place, token, nth, merged FROM (
-            SELECT word, place, token, row_number() OVER places AS nth,
-                   token * {PAIR}::BIGINT + lead(token) OVER places AS pair
-            FROM step WHERE NOT done WINDOW places AS (PARTITION BY word ORDER BY place)
+        SELECT place, token, nth, merged FROM (
+            SELECT place, token, row_number() OVER places AS nth,
+                   CASE WHEN lead(place) OVER places >> 32 = place >> 32
+                        THEN token * {PAIR}::BIGINT + lead(token) OVER places END AS pair
+            FROM step WHERE NOT done WINDOW places AS (ORDER BY place)
         ) LEFT JOIN merges USING (pair)
     )
-    SELECT word, place, CASE WHEN merged = least THEN merged ELSE token END, least IS NULL
+    SELECT place, CASE WHEN merged = least THEN merged ELSE token END, least IS NULL
     FROM (
         SELECT *, max(CASE WHEN merged = least THEN 0 ELSE nth END) OVER (
-                      PARTITION BY word ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS other
-        FROM pairs JOIN (SELECT word, min(merged) AS least FROM pairs GROUP BY word) USING (word)
+                      ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS other
+        FROM pairs JOIN (SELECT place >> 32 AS word, min(merged) AS least FROM pairs GROUP BY word) AS words
+             ON word = place >> 32
     )
     WHERE (nth - 1 - coalesce(other, 0)) % 2 = 0
   )
 )
-SELECT word, token FROM step WHERE done ORDER BY word, place
+SELECT place >> 32 AS word, token FROM step WHERE done ORDER BY place
 """
 
 # Pieces hold one character per byte, 256 above it, so that any bytes are text.
@@ -102,10 +107,10 @@ class BytePairs:
         """Encode ``words`` and remember their ids, each as 32 bits, low byte first."""
         raw = [w.encode() for w in words]
         lengths = np.array([len(r) for r in raw])
-        word = np.repeat(np.arange(len(raw), dtype=np.int32), lengths)
+        word = np.repeat(np.arange(len(raw)), lengths)
         at = np.arange(len(word)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         token = self.bytes[np.frombuffer(b"".join(raw), np.uint8)]
-        self.db.register("start", pa.table({"word": word, "place": at.astype(np.int32), "token": token}))
+        self.db.register("start", pa.table({"place": (word << 32) + at, "token": token}))
         found = self.db.execute(ENCODE).fetchnumpy()
         self.db.unregister("start")
         ids = found["token"].astype("<u4").tobytes()
@@ -121,8 +126,9 @@ class BytePairs:
         if len(self.known) > WORDS_KEPT:
             self.known.clear()
         new = list(set().union(*split) - self.known.keys())
-        if new:
-            self._learn(new)
+        sizes = np.cumsum([len(w.encode()) for w in new]) // ROWS_PER_QUERY
+        for part in np.unique(sizes):
+            self._learn(new[np.searchsorted(sizes, part):np.searchsorted(sizes, part, "right")])
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def decode(self, ids: Sequence[bytes]) -> list[bytes]:
@@ -130,11 +136,13 @@ class BytePairs:
         lengths = np.array([len(i) // 4 for i in ids], np.int64)
         doc = np.repeat(np.arange(len(ids), dtype=np.int32), lengths)
         token = np.frombuffer(b"".join(ids), "<u4").astype(np.int32)
-        self.db.register("tokens", pa.table({"doc": doc, "place": np.arange(len(doc)), "token": token}))
         out = [b""] * len(ids)
-        for i, text in self.db.execute(DECODE).fetchall():
-            out[i] = text.encode("utf-16-le")[::2]
-        self.db.unregister("tokens")
+        for start in range(0, len(doc), ROWS_PER_QUERY):
+            rows = slice(start, start + ROWS_PER_QUERY)
+            self.db.register("tokens", pa.table({"doc": doc[rows], "place": np.arange(len(doc[rows])), "token": token[rows]}))
+            for i, text in self.db.execute(DECODE).fetchall():
+                out[i] += text.encode("utf-16-le")[::2]
+            self.db.unregister("tokens")
         return out
 
 
