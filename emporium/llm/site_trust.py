@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from emporium.session import configure, ensure_checkpoint_dir
 
 DAMPING = 0.85
-STEPS = 12
+STEPS = 12     # at least; more are taken while they reach new hosts
 CUT_EVERY = 4  # steps between checkpoints, which keep the plan short
+DIGITS = 12    # significant digits kept of a score, so that the order of sums doesn't show
 BLOCK_RATIO = 2.0
 
 #: (allow or block, host, start of the path)
@@ -73,8 +74,8 @@ def host_links(pages: DataFrame, host: str = "host", html: str = "html") -> Data
     labels = F.split("src", r"\.")
     above = pages.where(F.col(host) != "").select(F.col(host).alias("src")).distinct().select(
         F.explode(F.transform(F.sequence(F.lit(0), F.greatest(F.size(labels) - 2, F.lit(0))), lambda i: F.struct(
-            F.array_join(F.slice(labels, i + 1, 100), ".").alias("src"),
-            F.array_join(F.slice(labels, i + 2, 100), ".").alias("dst")))).alias("edge")
+            F.array_join(F.slice(labels, i + 1, F.size(labels)), ".").alias("src"),
+            F.array_join(F.slice(labels, i + 2, F.size(labels)), ".").alias("dst")))).alias("edge")
     ).select("edge.*").where(F.instr("dst", ".") > 0).distinct()
     both = above.unionByName(above.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     return links.unionByName(both.withColumn("weight", F.lit(1.0))).groupBy("src", "dst").agg(
@@ -95,13 +96,16 @@ def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     flows = flows.join(out, ["kind", "host"]).select(
         "kind", "host", "to", (DAMPING * F.col("weight") / F.col("out")).alias("share")).checkpoint()
     start = seeds.select("kind", "host", ((1 - DAMPING) * F.col("seed")).alias("score")).checkpoint()
-    scores = start
-    for step in range(1, STEPS + 1):
-        moved = scores.join(flows, ["kind", "host"]).select(
-            "kind", F.col("to").alias("host"), (F.col("score") * F.col("share")).alias("score"))
-        scores = moved.unionByName(start).groupBy("kind", "host").agg(F.round(F.sum("score"), 12).alias("score"))
-        if step % CUT_EVERY == 0:
-            scores = scores.checkpoint()
+    scale = F.pow(F.lit(10.0), DIGITS - 1 - F.floor(F.log10("score")))
+    scores, step, reached, before = start, 0, 0, -1
+    while step < STEPS or reached > before:
+        for _ in range(CUT_EVERY):
+            moved = scores.join(flows, ["kind", "host"]).select(
+                "kind", F.col("to").alias("host"), (F.col("score") * F.col("share")).alias("score"))
+            scores = moved.unionByName(start).groupBy("kind", "host").agg(F.sum("score").alias("score")).withColumn(
+                "score", F.round(F.col("score") * scale) / scale)
+        scores = scores.checkpoint()
+        step, before, reached = step + CUT_EVERY, reached, scores.count()
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
     return scores.groupBy("host").agg(of("trust"), of("distrust"))
 

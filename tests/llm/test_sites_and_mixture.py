@@ -25,6 +25,16 @@ def test_distrust_flows_against_links(spark):
     assert got == {"spam.net": "block", "news.net": "allow", "good.com": "allow", "fan.net": "allow"}
 
 
+def test_distrust_reaches_distant_hosts_with_many_labels(spark):
+    # Made-up pages: a long row of sites, each linking to the one before, the first to a blocked one.
+    hosts = ["bad.com"] + [f"{'a.' * 120 if i == 25 else ''}site{i}.net" for i in range(26)]
+    rows = [("http://bad.com/de/1", "")] + [
+        (f"http://{host}/", f'<a href="http://{before}/">x</a>') for before, host in zip(hosts, hosts[1:])]
+    judged = site_trust.judge_pages(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert {r.host for r in judged if r.verdict == "block"} == set(hosts)
+    assert all(r.distrust > 0 for r in judged)
+
+
 def water_level(sizes, weights, total):
     targets, free = dict.fromkeys(sizes, 0.0), set(sizes)
     while free:
