@@ -9,7 +9,8 @@ are written again.
 Reading: each record must decompress, carry as many bytes as it declares and
 match its digest. After a failed check the reader looks for the next gzip
 member or version line that starts a valid record, goes on from there, and
-reports the bytes between as a gap.
+reports the bytes between as a gap. ``recover`` keeps the records and a log of
+the gaps, so that the damaged bytes can be found and looked into later.
 """
 
 from __future__ import annotations
@@ -22,10 +23,13 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from emporium.session import configure, run_folder
 
-RECORDS_PER_FILE = 4000
+#: Records are written in groups of about a megabyte. Files are read whole, so they stay near 32 MB.
+GROUP_BYTES = 1 << 20
+GROUPS_PER_FILE = 32
 GZIP, VERSION = b"\x1f\x8b\x08", b"WARC/1."
 #: A gzip member ends with its length in four bytes, low byte first: the last is zero below 16 MiB.
 MEMBER_BYTES = (1 << 24) - 1
@@ -71,17 +75,20 @@ def compressed(data: bytes) -> bytes:
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Groups of compressed records, each record without its last byte but with it between neighbours."""
+    group = lambda held: pa.record_batch([pa.array([b"\0".join(held)], pa.binary())], ["members"])
+    held, size = [], 0
     for batch in batches:
         columns = [batch.column(name) for name in ("page_id", "url", "payload", "digest", "refers_to")]
-        held, size = [], 0
         for row in range(batch.num_rows):
             page_id, url, payload, digest, refers_to = (c[row].as_py() for c in columns)
             held.append(compressed(record(page_id, url, payload, digest, refers_to))[:-1])
             size += len(held[-1])
-            if size >= BATCH_BYTES:
-                yield pa.record_batch([pa.array(held, pa.binary())], ["member"])
+            if size >= GROUP_BYTES:
+                yield group(held)
                 held, size = [], 0
-        yield pa.record_batch([pa.array(held, pa.binary())], ["member"])
+    if held:
+        yield group(held)
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
@@ -96,8 +103,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
     typed = ready.join(repeats, "digest", "left").select(
         "page_id", "url", "payload", "digest", F.when(F.col("last") > F.col("page_id"), F.col("last")).alias("refers_to"))
     # The separator the writer adds is the zero byte that every member ends with.
-    typed.mapInArrow(_packed, "member binary").select(F.col("member").cast("string").alias("value")).write.option(
-        "lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    typed.mapInArrow(_packed, "members binary").select(F.col("members").cast("string").alias("value")).write.option(
+        "lineSep", "\0").option("maxRecordsPerFile", GROUPS_PER_FILE).text(path)
 
 
 def _parsed(data: bytes, at: int = 0) -> tuple[dict[str, str], bytes, int] | None:
@@ -211,10 +218,24 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return files.mapInArrow(_read, FOUND_DDL)
 
 
+def recover(found: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write what :func:`read_archives` found to ``path`` in one pass; return the records and the log of gaps.
+
+    The log has a gap's file, offset, length and problem. It is empty if nothing was damaged."""
+    gap = F.col("problem").isNotNull()
+    found.withColumn("quarantined", gap).write.partitionBy("quarantined").parquet(path)
+    # The schema is given, since an empty table has no files to take it from.
+    kept = found.sparkSession.read.schema(found.schema.add("quarantined", BooleanType())).parquet(path)
+    return (kept.where(~F.col("quarantined")).drop("quarantined", "problem"),
+            kept.where("quarantined").select("path", "offset", "length", "problem"))
+
+
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write all pages to archives, read them back, and describe each page's record."""
+    """Write all pages to archives, read them back, and describe each page's record.
+
+    Every row has a record of its own, also if ids repeat. Gaps are logged beside the archives."""
     configure(spark)
     path = run_folder(spark, "archives")
     write_archives(spark.read.parquet(f"{base_dir}/pages.parquet").select("page_id", "url", "html"), path)
-    return read_archives(spark, path).where("problem is null").select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    records, _ = recover(read_archives(spark, path).drop("payload"), f"{path}-found")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

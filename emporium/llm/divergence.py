@@ -2,8 +2,9 @@
 
 A text is described by two histograms: shares of character classes, and shares
 of the language's most common short words among all words. The reference of a
-language is the same pair of histograms summed over all of its texts. A text
-fails when the Jensen-Shannon distance to its reference is too large, which
+language is the same pair of histograms summed over its trusted texts, those
+that people marked as good, so that a corpus full of junk is not measured by
+itself. A text fails when the Jensen-Shannon distance to its reference is too large, which
 shouted, tabular or word-list pages show; texts below a minimum length are not
 judged this way, as their histograms say little.
 
@@ -106,14 +107,16 @@ def jensen_shannon(counts: Column, reference: Column) -> Column:
 
 
 def references(described: DataFrame, language: str = "lang", made: str = "made_of") -> DataFrame:
-    """The summed histograms of every language: one row each, null languages together."""
+    """The summed histograms of every language in trusted texts: one row each, null languages together."""
     sums = lambda name, size: F.array(*[F.sum(F.col(made)[name][i]) for i in range(size)]).alias(name)
     return described.groupBy(F.col(f"`{language}`").alias("language")).agg(
         sums("characters", 5), sums("vocabulary", len(COMMON_WORDS) + 1))
 
 
 def judge(described: DataFrame, known: DataFrame, language: str = "lang", made: str = "made_of") -> DataFrame:
-    """``described`` with both distances, ``base_failed`` and ``kept``."""
+    """``described`` with both distances, ``base_failed`` and ``kept``.
+
+    A language without a reference in ``known`` has null distances; only the rules on length and repetition apply."""
     known = known.select("language", F.col("characters").alias("_characters"), F.col("vocabulary").alias("_vocabulary"))
     joined = described.join(known, F.col(f"`{language}`").eqNullSafe(known["language"]), "left").drop("language")
     m = F.col(made)
@@ -132,13 +135,16 @@ def judge(described: DataFrame, known: DataFrame, language: str = "lang", made:
 
 
 def quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Word, symbol and repetition counts of every document, and whether the rules keep it."""
+    """Word, symbol and repetition counts of every document, and whether the rules keep it.
+
+    References come from the documents whose quality label is 1. Rows that share an id are judged one by one."""
     configure(spark)
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text", "lang")
     at = run_folder(spark, "quality-rules")
     describe(docs).drop("text").write.parquet(at)
     described = spark.read.parquet(at)
-    return judge(described, references(described)).select(
+    good = spark.read.parquet(f"{base_dir}/labels.parquet").where("quality = 1").select("doc_id")
+    return judge(described, references(described.join(good, "doc_id", "left_semi"))).select(
         "doc_id", *[F.col("made_of")[c].alias(c) for c in (
             "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
         "base_failed", "kept", "character_distance", "word_distance")

@@ -42,6 +42,32 @@ def test_salvage_after_damage():
         assert sum(length for _, length, _, _ in found) == len(data)
 
 
+def test_damaged_bytes_are_logged(spark, tmp_path):
+    pages = spark.createDataFrame([(i, "http://x", f"page {i} " * 40) for i in range(50)], "page_id long, url string, html string")
+    archives.write_archives(pages.coalesce(1), str(tmp_path / "a"))
+    file = next(f for f in (tmp_path / "a").glob("part-*") if f.stat().st_size)
+    data = bytearray(file.read_bytes())
+    starts = [at for at, length, _, _ in archives.salvage(bytes(data))]
+    data[starts[7] + 40:starts[7] + 60] = b"\0" * 20  # deliberately damaged: the eighth record
+    hurt = tmp_path / "hurt"
+    hurt.mkdir()
+    (hurt / "a.warc.gz").write_bytes(data)
+    records, gaps = archives.recover(archives.read_archives(spark, str(hurt)), str(tmp_path / "found"))
+    assert records.count() == 49
+    assert [(g.path.rsplit("/")[-1], g.offset, g.length) for g in gaps.collect()] == [
+        ("a.warc.gz", starts[7], starts[8] - starts[7])]
+
+
+def test_archived_pages_of_odd_tables(spark, tmp_path):
+    rows = [(1, "u", "same"), (1, "u", "same"), (2, None, "same"), (None, "v", None), (3, "w", "")]
+    for name, pages in (("odd", rows), ("empty", [])):
+        spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / name / "pages.parquet"))
+    got = archives.archived_pages(spark, str(tmp_path / "odd")).collect()
+    assert sorted((r.page_id or 0, r.payload_bytes, r.record_type, r.refers_to or 0) for r in got) == [
+        (0, 0, "response", 0), (1, 4, "revisit", 2), (1, 4, "revisit", 2), (2, 4, "response", 0), (3, 0, "response", 0)]
+    assert archives.archived_pages(spark, str(tmp_path / "empty")).count() == 0
+
+
 def test_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(0)
     vectors = rng.standard_normal((6000, 24))

@@ -60,3 +60,26 @@ def test_an_edit_encodes_only_its_surroundings(library):
     tree = edit_counts.CountTree("some words in a row, " * 5000, lambda word: len(library.encode_ordinary(word)))
     tree.replace(50_000, 50_004, "new")
     assert tree.encoded < 100
+
+
+def test_stored_trees_take_edits_run_after_run(spark, odd_docs, library, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    edit_counts.plant(odd_docs, path).write.parquet(str(tmp_path / "0"))
+    texts = {r.doc_id: r.text or "" for r in odd_docs.collect()}
+    rng = random.Random(2)
+    for run in range(1, 4):
+        edits, want = [(99, 0, 1, "no such text"), (None, 0, 0, "x"), (3, None, 2, "x"), (3, 2, 1, "x")], dict(texts)
+        for i in (1, 5, 8, 9, 10):
+            place = rng.randint(0, len(texts[i]))
+            edits += [(i, place, place + 3, " new, 12 "), (i, place, place + 3, " new, 12 "), (i, place + 1, place + 4, "late")]
+            want[i] = texts[i][:place] + " new, 12 " + texts[i][place + 3:]
+        # The second edit overlaps the first, unless it starts beyond the end; equal edits count once.
+        trees = spark.read.parquet(str(tmp_path / str(run - 1)))
+        edit_counts.edit(trees, spark.createDataFrame(edits, "doc_id long, start int, end int, new string"), path).write.parquet(
+            str(tmp_path / str(run)))
+        got = {r.doc_id: r for r in spark.read.parquet(str(tmp_path / str(run))).collect()}
+        texts = want
+        assert {i: r.text for i, r in got.items()} == texts
+        assert {i: r.n_tokens for i, r in got.items()} == {i: len(library.encode_ordinary(t)) for i, t in texts.items()}
+        assert got[11].n_encoded == 0 and 0 < got[10].n_encoded < 100 < len(texts[10])
+    assert edit_counts.edit(trees.limit(0), spark.createDataFrame([], "doc_id long, start int, end int, new string"), path).count() == 0
