@@ -42,3 +42,26 @@ def test_mix_takes_no_row_more_than_twice(spark, small, thrice):
     most = Counter(r.doc_id for r in thrice.select("doc_id").collect())
     mixed = Counter(r.doc_id for r in corpus_pipeline.mix_sources(spark, thrice, small).select("doc_id").collect())
     assert mixed[None] > 0 and all(n <= 2 * most[i] for i, n in mixed.items())
+
+
+CLASHING = ["_row", "_score", "_spans", "class_id", "tokens", "size", "label"]
+
+
+@pytest.mark.parametrize("name,stage", corpus_pipeline.STAGES)
+def test_odd_texts_and_clashing_columns(spark, small, odd_docs, name, stage):
+    """Null, empty, wordless, repeated and very long texts; columns named as the operators' own; no rows at all."""
+    docs = odd_docs.select("doc_id", "text", "lang", "source", F.length("text").cast("bigint").alias("n_chars"),
+                           *[F.concat(F.lit(f"{c} "), F.col("doc_id")).alias(c) for c in CLASHING])
+    out = stage(spark, docs, small)
+    rows = out.collect()
+    assert {r.doc_id for r in rows} <= set(range(odd_docs.count())) and len(rows) > 0
+    if name != "tokens":
+        assert out.columns == docs.columns
+        assert all(r[c] == f"{c} {r.doc_id}" for r in rows for c in CLASHING)
+    if name in ("personal data", "tokens"):
+        assert len(rows) == odd_docs.count()
+    if name == "near duplicates":
+        # Two texts repeat, one of them with other spaces; texts of fewer than five words count as a whole.
+        kept = {r.doc_id for r in rows}
+        assert {3, 5} <= kept and not {4, 6} & kept
+    assert stage(spark, docs.limit(0), small).count() == 0
