@@ -85,3 +85,22 @@ def test_a_delivery_reads_only_the_changes_of_its_keys(spark, scratch):
     apply_delivery(spark, f"{scratch}/changes", f"{scratch}/hist", late, 1, "k", build)
     got = read_history(spark, f"{scratch}/hist", "k").where("k = '7'").orderBy("__START_AT").collect()
     assert [r.city for r in got] == ["A", "B"]
+
+
+def test_deliveries_taken_in_together_leave_the_same_history_after_each(spark, scratch):
+    def build(df):
+        return scd2_history(df, "k", "ingest_time", ["city"], ["city", "note"])
+    deliveries = [[("a", "A", "n", T[5]), ("b", "Z", "n", T[5])], [("a", "B", "n", T[3]), (None, "A", "n", T[3])],
+                  [("a", "A", "n", T[1])], [("b", "Y", "n", T[0]), ("c", "X", "n", T[0])]]
+    for i, rows in enumerate(deliveries):
+        apply_delivery(spark, f"{scratch}/changes", f"{scratch}/hist", spark.createDataFrame(rows, SCHEMA), i, "k", build)
+    for batch, numbers in enumerate([[0, 1, 2], [3]] + [[3]]):  # the last batch comes again
+        rows = [(*row, i) for i in numbers for row in deliveries[i]]
+        apply_delivery(spark, f"{scratch}/changes2", f"{scratch}/hist2", spark.createDataFrame(rows, f"{SCHEMA}, _step int"),
+                       min(batch, 1), "k", build)
+    shown = ["k", "city", "note", "ingest_time", "__START_AT", "__END_AT"]
+    one_by_one = spark.read.parquet(f"{scratch}/hist").select("_generation", *shown)
+    together = spark.read.parquet(f"{scratch}/hist2").select("_step", *shown)
+    assert normalized(spark_rows(together)) == normalized(spark_rows(one_by_one))
+    assert normalized(spark_rows(read_history(spark, f"{scratch}/hist2", "k").select(*shown))) == normalized(
+        spark_rows(read_history(spark, f"{scratch}/hist", "k").select(*shown)))
