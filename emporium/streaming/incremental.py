@@ -123,6 +123,9 @@ class WatermarkDeduplicator(_LandingSteps):
         self.save_max(batch, batch_id)
         latest = batch.agg(F.max(PURCHASE)).first()[0]
         top = max([v for v in (carried, latest) if v is not None], default=None)
+        # Read back what was written, so that the batch isn't worked through twice.
+        written = read_if_written(self.spark, self.emitted_path)
+        emitted = emitted.limit(0) if written is None else written.where(F.col(BATCH) == batch_id)
         last = emitted.groupBy("order_id").agg(F.max(PURCHASE).alias("last_emitted"))
         if state is not None:
             last = state.unionByName(last).groupBy("order_id").agg(

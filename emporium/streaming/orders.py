@@ -88,7 +88,8 @@ def dedup_within_watermark(orders: DataFrame, columns: list[str], delay_days: in
     per_key = candidates.join(marks, "ingest_time").groupBy("order_id").agg(
         F.sort_array(F.collect_list(item)).alias("c"))
     if prior is not None:
-        per_key = per_key.join(prior.select("order_id", "last_emitted"), "order_id", "left")
+        # Orders are grouped by id already, so the state is sent to them and not through the driver.
+        per_key = per_key.join(prior.select("order_id", "last_emitted").hint("merge"), "order_id", "left")
         start = F.col("last_emitted").cast("timestamp")
     else:
         start = F.lit(None).cast("timestamp")

@@ -103,3 +103,15 @@ def test_geo_match_within_a_year(spark):
                                 "geolocation_zip_code_prefix string, ingest_time timestamp")
     got = {r.customer_id: r.geolocation_sk for r in customers_with_geo(cust, geo).collect()}
     assert got == {"c1": 5805837654845598891, "c2": None, "c4": None}
+
+
+def test_state_of_earlier_batches_is_not_broadcast(spark, capsys):
+    columns = ["order_id", "order_purchase_timestamp", "ingest_time"]
+    time = lambda day: f"timestamp'2018-01-{day:02d} 00:00:00'"
+    batch = spark.sql(f"SELECT * FROM VALUES ('a', {time(9)}, {time(10)}), ('b', {time(9)}, {time(10)}) AS t({', '.join(columns)})")
+    marks = spark.sql(f"SELECT {time(10)} AS ingest_time, {time(2)} AS _wm")
+    prior = spark.range(1).selectExpr("char(97 + id) AS order_id", f"{time(8)} AS last_emitted")
+    emitted = dedup_within_watermark(batch, columns, marks=marks, prior=prior)
+    assert [r.order_id for r in emitted.collect()] == ["b"]
+    emitted.explain()
+    assert "SortMergeJoin [order_id#" in capsys.readouterr().out
