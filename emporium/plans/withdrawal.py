@@ -28,10 +28,14 @@ TABLES = ("silver_geolocations", "silver_customers", "silver_sellers", "silver_o
 def row_changes(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
     """One row: how many rows ``before`` and ``after`` have, and how many only one of them has.
 
-    Rows match when all columns are equal, NULL equalling NULL, and repeats match one to one."""
-    both = before.select("*", F.lit(1).alias("_before"), F.lit(0).alias("_after")).unionByName(
-        after.select("*", F.lit(0).alias("_before"), F.lit(1).alias("_after")))
-    counts = both.groupBy(*[F.col(c) for c in before.columns]).agg(F.sum("_before").alias("b"), F.sum("_after").alias("a"))
+    Rows match when all columns are equal, NULL equalling NULL, and repeats match one to one.
+    They are matched by 128 bits of hashes over all columns, so that no whole row is shuffled."""
+    # A hash passes over NULLs, so the places of the NULLs are hashed too.
+    values = [*[F.col(c).isNull() for c in before.columns], *[F.col(c) for c in before.columns]]
+    row = [F.xxhash64(*values).alias("_row"), F.xxhash64(F.lit(1), *values).alias("_row_again")]
+    both = before.select(*row, F.lit(1).alias("_before"), F.lit(0).alias("_after")).unionByName(
+        after.select(*row, F.lit(0).alias("_before"), F.lit(1).alias("_after")))
+    counts = both.groupBy("_row", "_row_again").agg(F.sum("_before").alias("b"), F.sum("_after").alias("a"))
     total = lambda value, label: F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias(label)
     return counts.agg(
         total(F.col("b"), "rows_before"), total(F.greatest(F.col("b") - F.col("a"), F.lit(0)), "rows_removed"),
@@ -49,8 +53,9 @@ class DeliveredWarehouse:
         return published(self.spark, f"{self.root}/{name}")
 
     def _withdrawn(self) -> DataFrame:
+        """The names of the withdrawn files: few beside the rows that they are joined to."""
         log = read_if_written(self.spark, f"{self.root}/withdrawn")
-        return self.spark.createDataFrame([], f"{FILE} string") if log is None else log.distinct()
+        return F.broadcast(self.spark.createDataFrame([], f"{FILE} string") if log is None else log.distinct())
 
     def load(self, base_dir: str) -> None:
         """Take in the landed files that are neither loaded nor withdrawn, and bring all tables up to date."""
@@ -59,7 +64,7 @@ class DeliveredWarehouse:
             new = landed_bronze(self.spark, base_dir, feed).join(self._withdrawn(), FILE, "left_anti")
             if published_at(self.spark, path):
                 loaded = published(self.spark, path)
-                new = new.join(loaded.select(FILE).distinct(), FILE, "left_anti")
+                new = new.join(F.broadcast(loaded.select(FILE).distinct()), FILE, "left_anti")
                 if new.isEmpty():
                     continue
                 new = loaded.unionByName(new)

@@ -45,3 +45,13 @@ def test_repeats_and_nulls_match_one_to_one(spark):
     after = spark.createDataFrame([(1, None), (2, "b"), (2, "b")], "k int, v string")
     assert spark_rows(row_changes("t", before, after)) == [("t", 3, 2, 2, 3)]
     assert spark_rows(row_changes("t", before.limit(0), after.limit(0))) == [("t", 0, 0, 0, 0)]
+
+
+def test_rows_are_compared_without_shuffling_them_whole(spark, capsys):
+    before = spark.createDataFrame([(None, "a"), ("b", "b")], "k string, v string")
+    after = spark.createDataFrame([("a", None), ("b", "b")], "k string, v string")
+    changes = row_changes("t", before, after)
+    assert spark_rows(changes) == [("t", 2, 1, 1, 2)]
+    changes.explain()
+    keys = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning(" in line]
+    assert keys and all("hashpartitioning(_row#" in line for line in keys)
