@@ -84,3 +84,11 @@ def test_closed_form_equals_replay(spark, data_root):
     base = f"{data_root}/sf0.001"
     got = sorted(tuple(r) for r in merged_fct_items(spark, base).collect())
     assert got == replay(spark, base)
+
+
+def test_items_are_placed_by_order_once(spark, tmp_path, capsys):
+    from emporium.feeds import ORDER_ITEMS
+    from emporium.plans.merged_items import ItemFact
+    rows = spark.createDataFrame([], f"{ORDER_ITEMS.ddl(True)}, ingest_time timestamp")
+    ItemFact(spark, str(tmp_path))._states(None, rows).explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
