@@ -2,8 +2,8 @@
 
 The warehouse keeps what it loaded in bronze tables and builds the cleaned and
 star tables from them. Withdrawn files are logged for good, their rows leave
-bronze, and the tables are built again, so rows that a withdrawn row had kept out
-return and histories close their gaps. Each table is published in versions: a
+bronze, and the tables that held them are built again, so rows that a withdrawn row
+had kept out return and histories close their gaps. Each table is published in versions: a
 reader sees the old one or the new one, and the two can be compared afterwards.
 """
 
@@ -23,13 +23,27 @@ FILE = "_source_file"
 FEEDS = tuple(feed for feed in CSV_FEEDS if feed is not CATEGORY_NAMES)
 TABLES = ("silver_geolocations", "silver_customers", "silver_sellers", "silver_orders", "silver_products", "silver_order_items",
           "silver_payments", "silver_reviews", "dim_customers", "dim_sellers", "fct_order_items")
+# The feeds whose rows each table is built from, directly or by way of other tables.
+SOURCES = {
+    "silver_geolocations": (GEOLOCATIONS,), "zip_codes": (GEOLOCATIONS,),
+    "silver_customers": (CUSTOMERS, GEOLOCATIONS), "dim_customers": (CUSTOMERS, GEOLOCATIONS),
+    "silver_sellers": (SELLERS, GEOLOCATIONS), "dim_sellers": (SELLERS, GEOLOCATIONS),
+    "silver_orders": (ORDERS,), "silver_products": (PRODUCTS,), "silver_order_items": (ORDER_ITEMS,),
+    "silver_payments": (PAYMENTS,), "silver_reviews": (REVIEWS,),
+    "fct_order_items": (ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, CUSTOMERS, SELLERS, GEOLOCATIONS),
+}
 
 
 def row_changes(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
     """One row: how many rows ``before`` and ``after`` have, and how many only one of them has.
 
     Rows match when all columns are equal, NULL equalling NULL, and repeats match one to one.
-    They are matched by 128 bits of hashes over all columns, so that no whole row is shuffled."""
+    They are matched by 128 bits of hashes over all columns, so that no whole row is shuffled.
+    If both are the same files, the rows are only counted."""
+    if before.sameSemantics(after):
+        rows, none = F.count(F.lit(1)), F.lit(0).cast("bigint")
+        return before.agg(rows.alias("rows_before"), none.alias("rows_removed"), none.alias("rows_added"),
+                          rows.alias("rows_after")).select(F.lit(name).alias("table_name"), "*")
     # A hash passes over NULLs, so the places of the NULLs are hashed too.
     values = [*[F.col(c).isNull() for c in before.columns], *[F.col(c) for c in before.columns]]
     row = [F.xxhash64(*values).alias("_row"), F.xxhash64(F.lit(1), *values).alias("_row_again")]
@@ -55,7 +69,7 @@ class DeliveredWarehouse:
     def _withdrawn(self) -> DataFrame:
         """The names of the withdrawn files: few beside the rows that they are joined to."""
         log = read_if_written(self.spark, f"{self.root}/withdrawn")
-        return F.broadcast(self.spark.createDataFrame([], f"{FILE} string") if log is None else log.distinct())
+        return F.broadcast(self.spark.createDataFrame([], f"{FILE} string") if log is None else log)
 
     def load(self, base_dir: str) -> None:
         """Take in the landed files that are neither loaded nor withdrawn, and bring all tables up to date."""
@@ -75,7 +89,7 @@ class DeliveredWarehouse:
         """Take the rows of ``files`` (_source_file) out of every table, and never load these files again.
 
         After a stop halfway, the same call finishes the work."""
-        files.select(FILE).join(self._withdrawn(), FILE, "left_anti").write.mode("append").parquet(f"{self.root}/withdrawn")
+        files.select(FILE).distinct().join(self._withdrawn(), FILE, "left_anti").write.mode("append").parquet(f"{self.root}/withdrawn")
         gone = self._withdrawn()
         for feed in FEEDS:
             rows = self.table(f"bronze_{feed.folder}")
@@ -84,24 +98,31 @@ class DeliveredWarehouse:
         self._build()
 
     def _build(self) -> None:
-        """Publish the cleaned and star tables, unless they were built from the present bronze tables."""
-        state = " ".join(published_at(self.spark, f"{self.root}/bronze_{feed.folder}") for feed in FEEDS)
-        if published_at(self.spark, f"{self.root}/built_from") and self.table("built_from").first()[0] == state:
+        """Publish the cleaned and star tables that were not built from the present bronze tables."""
+        at = {feed: published_at(self.spark, f"{self.root}/bronze_{feed.folder}") for feed in FEEDS}
+        present = {name: " ".join(at[feed] for feed in feeds) for name, feeds in SOURCES.items()}
+        last = published_at(self.spark, f"{self.root}/built_versions")
+        built = dict(self.spark.read.parquet(last).collect()) if last else {}  # one row per table
+        if built == present:
             return
-        bronze = lambda feed: self.table(f"bronze_{feed.folder}")
-        put = lambda name, rows: publish(rows, f"{self.root}/{name}")
-        points = put("silver_geolocations", silver.silver_geolocations(bronze(GEOLOCATIONS)))
-        customers = put("silver_customers", silver.silver_customers(bronze(CUSTOMERS), points))
-        put("silver_sellers", silver.silver_sellers(bronze(SELLERS), points))
-        orders = put("silver_orders", silver.silver_orders(bronze(ORDERS)))
-        products = put("silver_products", silver.silver_products(bronze(PRODUCTS)))
-        items = put("silver_order_items", silver.silver_order_items(bronze(ORDER_ITEMS)))
-        payments = put("silver_payments", silver.silver_payments(bronze(PAYMENTS)))
-        put("silver_reviews", silver.silver_reviews(bronze(REVIEWS)))
-        persons = put("dim_customers", gold.customer_history(gold.customer_changes(bronze(CUSTOMERS), points)))
-        sellers = put("dim_sellers", gold.seller_history(gold.seller_changes(bronze(SELLERS), points)))
+        bronze = {feed: self.spark.read.parquet(path) for feed, path in at.items()}
+        put = lambda name, rows: (
+            self.table(name) if built.get(name) == present[name] else publish(rows, f"{self.root}/{name}"))
+        points = put("silver_geolocations", silver.silver_geolocations(bronze[GEOLOCATIONS]))
+        # An area has many points, and four tables look its zip code up.
+        zips = put("zip_codes", points.select(silver.GEO_ZIP).distinct())
+        customers = put("silver_customers", silver.silver_customers(bronze[CUSTOMERS], zips))
+        put("silver_sellers", silver.silver_sellers(bronze[SELLERS], zips))
+        orders = put("silver_orders", silver.silver_orders(bronze[ORDERS]))
+        products = put("silver_products", silver.silver_products(bronze[PRODUCTS]))
+        items = put("silver_order_items", silver.silver_order_items(bronze[ORDER_ITEMS]))
+        payments = put("silver_payments", silver.silver_payments(bronze[PAYMENTS]))
+        put("silver_reviews", silver.silver_reviews(bronze[REVIEWS]))
+        persons = put("dim_customers", gold.customer_history(gold.customer_changes(bronze[CUSTOMERS], zips)))
+        sellers = put("dim_sellers", gold.seller_history(gold.seller_changes(bronze[SELLERS], zips)))
         put("fct_order_items", gold.order_item_fact(items, orders, payments, products, customers, persons, sellers))
-        put("built_from", self.spark.createDataFrame([(state,)], "state string"))
+        versions = self.spark.createDataFrame([*present.items()], "table_name string, bronze_versions string")
+        publish(versions.coalesce(1), f"{self.root}/built_versions")
 
 
 def withdraw_deliveries(spark: SparkSession, base_dir: str, landed_from: str = "2018-03-01",

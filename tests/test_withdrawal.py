@@ -40,6 +40,27 @@ def test_tables_equal_those_of_the_remaining_files(spark, data_root, tmp_path):
     assert {name: warehouse.table(name).inputFiles() for name in TABLES} == paths
 
 
+def test_only_tables_that_held_withdrawn_rows_are_built_again(spark, data_root, tmp_path):
+    warehouse = DeliveredWarehouse(spark, f"{tmp_path}/warehouse")
+    warehouse.load(f"{data_root}/sf0.001")
+    before = {name: warehouse.table(name) for name in TABLES}
+    file = warehouse.table("bronze_products").select(FILE).limit(1)
+    warehouse.withdraw(file.union(file))
+    again = {name for name in TABLES if warehouse.table(name).inputFiles() != before[name].inputFiles()}
+    assert again == {"silver_products", "fct_order_items"}
+    for name in set(TABLES) - again:
+        n = before[name].count()
+        assert spark_rows(row_changes(name, before[name], warehouse.table(name))) == [(name, n, 0, 0, n)]
+
+
+def test_rows_of_the_same_version_are_counted_without_matching_them(spark, tmp_path, capsys):
+    spark.createDataFrame([(1, None), (1, None), (2, "a")], "k int, v string").write.parquet(f"{tmp_path}/t")
+    changes = row_changes("t", spark.read.parquet(f"{tmp_path}/t"), spark.read.parquet(f"{tmp_path}/t"))
+    assert spark_rows(changes) == [("t", 3, 0, 0, 3)]
+    changes.explain()
+    assert "hashpartitioning(" not in capsys.readouterr().out
+
+
 def test_repeats_and_nulls_match_one_to_one(spark):
     before = spark.createDataFrame([(1, None), (1, None), (2, "a")], "k int, v string")
     after = spark.createDataFrame([(1, None), (2, "b"), (2, "b")], "k int, v string")
