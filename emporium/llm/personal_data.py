op1_personal_data: search only texts that can hold a match

Symptom: Finding personal data took 673 CPU seconds for each GB of documents, although few documents hold any.
Evidence: Eight of the eleven patterns take two to seven times as long as reading the text, because they look behind at every character. Each matched in at most 3% of 51,282 documents.
Fix: Each costly pattern has a short sign that all its matches contain. A text without the sign is not searched with the pattern. The patterns themselves are unchanged.
Effect: at 0.6 GB of input CPU 768 -> 421 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 65 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5591 -> 2541 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 134 -> 65 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 376 -> 270 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 33 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -34,11 +34,17 @@ class Detector:
     ``certain`` spans stand once their validator passes. Others start from
     ``prior`` and need KEEP after context: a word of ``hints`` before the
     candidate adds 0.4, one of ``doubts`` takes 0.4 away.
+
+    Only texts that hold the pattern ``sign`` are searched. Every match holds
+    it, but few texts do, and it is found or ruled out at far less cost than a
+    pattern that looks behind every character. Patterns that begin with a plain
+    character need none.
     """
 
     name: str
     kind: str
     pattern: str
+    sign: str = ""
     certain: bool = False
     prior: float = 0.0
     hints: str = ""
@@ -50,28 +56,31 @@ class Detector:
 # address begin right where the last one ended.
 DETECTORS = (
     Detector("email", "email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-             certain=True),
-    Detector("ip", "ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", certain=True),
+             sign="@", certain=True),
+    Detector("ip", "ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", sign=r"[0-9]\.[0-9]++\.[0-9]", certain=True),
     Detector("card", "card", r"[0-9](?:[\x20-]?[0-9])++", certain=True),
     Detector("phone", "phone", r"\+[0-9][\x20().0-9-]+[0-9]", certain=True),
     # The open patterns above run on into a neighbouring number and then fail as
     # a whole. These fixed forms find the card or phone beside it.
     Detector("card_form", "card",
              r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}([\x20-])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?![0-9])",
-             prior=0.6, hints=r"\b(?:card|visa|mastercard|amex|credit|debit|karte|carte|tarjeta)\b"),
+             sign=r"[0-9]{4}[\x20-]?[0-9]{4}", prior=0.6,
+             hints=r"\b(?:card|visa|mastercard|amex|credit|debit|karte|carte|tarjeta)\b"),
     Detector("phone_form", "phone",
              r"\+[0-9]{1,3}[\x20.-]?\([0-9]{2,4}\)[\x20.-]?[0-9]{3,4}[\x20.-][0-9]{4}(?![0-9])", prior=0.6),
     Detector("phone_local", "phone",
-             r"(?<![0-9+.-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9])", prior=0.2,
+             r"(?<![0-9+.-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
+             sign=r"[0-9]{3}[\x20.-][0-9]{4}", prior=0.2,
              hints=r"\b(?:phone|tel|telephone|call|mobile|cell|fax|telefon|móvil)\b"),
     Detector("iban", "iban",
              r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-             prior=0.9, hints=r"\biban\b"),
-    Detector("ssn", "ssn", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])", prior=0.3,
-             hints=r"\b(?:ssn|social security)\b"),
-    Detector("access_key", "secret", r"(?<![A-Za-z0-9])A(?:KIA|SIA)[A-Z0-9]{16}(?![A-Za-z0-9])", prior=0.9),
+             sign=r"[A-Z]{2}[0-9]{2}\x20?[A-Z0-9]{4}", prior=0.9, hints=r"\biban\b"),
+    Detector("ssn", "ssn", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
+             sign=r"[0-9]-[0-9]{2}-[0-9]", prior=0.3, hints=r"\b(?:ssn|social security)\b"),
+    Detector("access_key", "secret", r"(?<![A-Za-z0-9])A(?:KIA|SIA)[A-Z0-9]{16}(?![A-Za-z0-9])",
+             sign=r"A[KS]IA", prior=0.9),
     Detector("password", "secret", r"(?i)(?<![a-z])(?:password|passwd|token|api_key|secret_key)\x20?[=:]\x20?[\"']?[^\s\"',;]{8,}+",
-             prior=0.8),
+             sign=r"[DNYdny]\x20?[=:]", prior=0.8),
 )
 
 
@@ -109,6 +118,11 @@ def _score(detector: Detector, before: Column) -> Column:
     return F.lit(detector.prior) + hint - F.when(words.rlike(detector.doubts), 0.4).otherwise(0.0)
 
 
+def _matches(detector: Detector, text: Column) -> Column:
+    searched = F.when(text.rlike(detector.sign), text).otherwise("") if detector.sign else text
+    return F.regexp_extract_all(searched, F.lit(detector.pattern), F.lit(0))
+
+
 def _spans(detector: Detector, found: Column, between: Column) -> Column:
     """The confirmed spans of one detector, from its matches and the text between them."""
     steps = F.transform(between, lambda gap, i: (
@@ -136,8 +150,7 @@ def find_personal_data(df: DataFrame, text: str = "text", into: str = "personal_
     """
     own = [F.col(f"`{c}`") for c in df.columns if c != into]
     whole = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    matched = df.select(*own, F.struct(*[
-        F.regexp_extract_all(whole, F.lit(d.pattern), F.lit(0)).alias(d.name) for d in DETECTORS]).alias(into))
+    matched = df.select(*own, F.struct(*[_matches(d, whole).alias(d.name) for d in DETECTORS]).alias(into))
     cut = matched.select(*own, F.struct(*[
         F.struct(F.col(into)[d.name].alias("found"), F.when(
             F.size(F.col(into)[d.name]) > 0, F.split(whole, d.pattern, -1)).alias("between")).alias(d.name)
